@@ -89,3 +89,35 @@ def reference_year(rows: DataFrame, ts: str = "payment_time") -> int | None:
     """The latest calendar year among the rows' times (fitted once, saved with a model)."""
     row = rows.agg(F.max(F.year(F.col(ts))).alias("y")).first()
     return None if row is None else row["y"]
+
+
+def out_of_fold_rates(rows: DataFrame, label: str = "is_fraud", fold: str = "fold",
+                      features: dict[str, str] | None = None) -> DataFrame:
+    """Per row and feature: the fraud share among rows of *other* folds with the same category.
+
+    Rows whose category is NULL, or has no rows in other folds, get the fraud
+    share of all rows of other folds. Counts are kept per (feature, category,
+    fold), a table bounded by categories x folds, and differenced, so no row
+    ever sees its own label.
+    """
+    features = features or {"mcc": "mcc_rate", "merchant_state": "state_rate", "zip": "zip_rate"}
+    fold_tot = rows.groupBy(fold).agg(F.count(F.lit(1)).alias("_fn"),
+                                      F.count_if(F.col(label) == 1).alias("_ff"))
+    all_w = Window.partitionBy()
+    prior = fold_tot.select(
+        fold, ((F.sum("_ff").over(all_w) - F.col("_ff"))
+               / F.when(F.sum("_fn").over(all_w) - F.col("_fn") > 0,
+                        F.sum("_fn").over(all_w) - F.col("_fn"))).cast("double").alias("_prior"))
+    out = rows.join(prior, fold, "left")
+    for feature, name in features.items():
+        cat = f"_c_{name}"
+        keyed = out.withColumn(cat, risk_category(feature))
+        per = (keyed.filter(F.col(cat).isNotNull()).groupBy(cat, fold)
+               .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_f")))
+        cat_w = Window.partitionBy(cat)
+        other = per.select(cat, fold, (F.sum("_n").over(cat_w) - F.col("_n")).alias("_on"),
+                           (F.sum("_f").over(cat_w) - F.col("_f")).alias("_of"))
+        keyed = keyed.join(other, [cat, fold], "left")
+        rate = F.when(F.col("_on") > 0, F.col("_of") / F.col("_on")).otherwise(F.col("_prior"))
+        out = keyed.withColumn(name, rate.cast("double")).drop(cat, "_on", "_of")
+    return out.drop("_prior")
