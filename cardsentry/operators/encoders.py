@@ -91,33 +91,76 @@ def reference_year(rows: DataFrame, ts: str = "payment_time") -> int | None:
     return None if row is None else row["y"]
 
 
-def out_of_fold_rates(rows: DataFrame, label: str = "is_fraud", fold: str = "fold",
-                      features: dict[str, str] | None = None) -> DataFrame:
-    """Per row and feature: the fraud share among rows of *other* folds with the same category.
+def _out_of_fold(rows: DataFrame, categories: dict[str, Column], label: str, fold: str) -> DataFrame:
+    """Attach, for each output name, the other-fold fraud share of the row's category.
 
-    Rows whose category is NULL, or has no rows in other folds, get the fraud
-    share of all rows of other folds. Counts are kept per (feature, category,
-    fold), a table bounded by categories x folds, and differenced, so no row
-    ever sees its own label.
+    All (output, category, fold) counts come from one exploded pass over
+    ``rows``; the count table is bounded by categories x folds. A row whose
+    category is NULL, or has no rows in other folds, gets the fraud share of
+    all rows of other folds.
     """
-    features = features or {"mcc": "mcc_rate", "merchant_state": "state_rate", "zip": "zip_rate"}
-    fold_tot = rows.groupBy(fold).agg(F.count(F.lit(1)).alias("_fn"),
-                                      F.count_if(F.col(label) == 1).alias("_ff"))
+    pairs = F.array(*[F.struct(F.lit(name).alias("_feature"), expr.cast("string").alias("_category"))
+                      for name, expr in categories.items()])
+    per = (rows.select(F.col(fold), F.col(label).alias("_y"), F.inline(pairs))
+           .filter(F.col("_category").isNotNull())
+           .groupBy("_feature", "_category", fold)
+           .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_y") == 1).alias("_f")))
+    cat_w = Window.partitionBy("_feature", "_category")
+    other = per.select("_feature", "_category", fold,
+                       (F.sum("_n").over(cat_w) - F.col("_n")).alias("_on"),
+                       (F.sum("_f").over(cat_w) - F.col("_f")).alias("_of"))
+    fold_tot = rows.groupBy(fold).agg(F.count(F.lit(1)).alias("_fn"), F.count_if(F.col(label) == 1).alias("_ff"))
     all_w = Window.partitionBy()
-    prior = fold_tot.select(
-        fold, ((F.sum("_ff").over(all_w) - F.col("_ff"))
-               / F.when(F.sum("_fn").over(all_w) - F.col("_fn") > 0,
-                        F.sum("_fn").over(all_w) - F.col("_fn"))).cast("double").alias("_prior"))
+    other_n = F.sum("_fn").over(all_w) - F.col("_fn")
+    prior = fold_tot.select(fold, ((F.sum("_ff").over(all_w) - F.col("_ff"))
+                                   / F.when(other_n > 0, other_n)).cast("double").alias("_prior"))
     out = rows.join(prior, fold, "left")
-    for feature, name in features.items():
-        cat = f"_c_{name}"
-        keyed = out.withColumn(cat, risk_category(feature))
-        per = (keyed.filter(F.col(cat).isNotNull()).groupBy(cat, fold)
-               .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_f")))
-        cat_w = Window.partitionBy(cat)
-        other = per.select(cat, fold, (F.sum("_n").over(cat_w) - F.col("_n")).alias("_on"),
-                           (F.sum("_f").over(cat_w) - F.col("_f")).alias("_of"))
-        keyed = keyed.join(other, [cat, fold], "left")
-        rate = F.when(F.col("_on") > 0, F.col("_of") / F.col("_on")).otherwise(F.col("_prior"))
-        out = keyed.withColumn(name, rate.cast("double")).drop(cat, "_on", "_of")
+    for name, expr in categories.items():
+        side = other.filter(F.col("_feature") == name).select(
+            F.col("_category").alias(f"_k_{name}"), fold, F.col("_on").alias(f"_on_{name}"),
+            F.col("_of").alias(f"_of_{name}"))
+        out = out.withColumn(f"_k_{name}", expr.cast("string")).join(side, [f"_k_{name}", fold], "left")
+        rate = F.when(F.col(f"_on_{name}") > 0, F.col(f"_of_{name}") / F.col(f"_on_{name}")).otherwise(F.col("_prior"))
+        out = out.withColumn(name, rate.cast("double")).drop(f"_k_{name}", f"_on_{name}", f"_of_{name}")
     return out.drop("_prior")
+
+
+def out_of_fold_rates(rows: DataFrame, label: str = "is_fraud", fold: str = "fold",
+                      features: dict[str, str] | None = None) -> DataFrame:
+    """Per row and risk feature: the fraud share among *other* folds' rows of the same category.
+
+    No row ever sees its own label.
+    """
+    features = features or {"mcc": "mcc_rate", "merchant_state": "state_rate", "zip": "zip_rate"}
+    return _out_of_fold(rows, {out: risk_category(f) for f, out in features.items()}, label, fold)
+
+
+def fit_category_rates(rows: DataFrame, cols: list[str], label: str = "is_fraud") -> DataFrame:
+    """Fraud rate per (feature, category text) for already-textual category columns, plus 'global'."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("category"))
+                      for c in cols])
+    per = (rows.select(F.col(label).alias("_y"), F.inline(pairs)).filter(F.col("category").isNotNull())
+           .groupBy("feature", "category")
+           .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_y") == 1).alias("frauds")))
+    glob = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds")).select(
+        F.lit("global").alias("feature"), F.lit(None).cast("string").alias("category"), "rows", "frauds")
+    return per.unionByName(glob).withColumn(
+        "fraud_rate", F.when(F.col("rows") > 0, F.col("frauds") / F.col("rows")).cast("double"))
+
+
+def apply_category_rates(df: DataFrame, table: DataFrame, cols: list[str], prior: float | None,
+                         suffix: str = "_rate") -> DataFrame:
+    """Replace each category column's text by its fitted rate in ``<col><suffix>``."""
+    for c in cols:
+        rates = table.filter(F.col("feature") == c).select(
+            F.col("category").alias(f"_k_{c}"), F.col("fraud_rate").alias(f"{c}{suffix}"))
+        df = (df.withColumn(f"_k_{c}", F.col(c).cast("string")).join(rates, f"_k_{c}", "left")
+              .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(prior).cast("double")))
+              .drop(f"_k_{c}"))
+    return df
+
+
+def oof_category_rates(rows: DataFrame, cols: list[str], label: str = "is_fraud", fold: str = "fold",
+                       suffix: str = "_rate") -> DataFrame:
+    """Out-of-fold version of :func:`apply_category_rates` for the rows the rates are fitted on."""
+    return _out_of_fold(rows, {f"{c}{suffix}": F.col(c) for c in cols}, label, fold)

@@ -43,13 +43,13 @@ def rounded_share(n: Column, numerator: int, denominator: int) -> Column:
 
 def stratified_split(df: DataFrame, label: str = "is_fraud", seed: int = SEED,
                      cuts: list[tuple[str, int, int]] = (("train", 4, 5),),
-                     rest: str = "test") -> DataFrame:
+                     rest: str = "test", salt: str = "split") -> DataFrame:
     """Class-preserving split: in each class of n rows, the first round(n * share) go to each part.
 
     ``cuts`` gives cumulative shares as fractions, e.g. 60/20/20 is
     ``[("train", 3, 5), ("validation", 4, 5)]`` with ``rest='test'``.
     """
-    r = ranked(df, [label], seed, "split")
+    r = ranked(df, [label], seed, salt)
     split = None
     for name, num, den in cuts:
         cond = F.col("_rank") <= rounded_share(F.col("_group_n"), num, den)
