@@ -69,9 +69,10 @@ RAW_FIELDS = [("order_time", "string"), ("id", "long"), ("client_id", "long"), (
               ("merchant_id", "long"), ("amount", "double"), ("use_chip", "string"), ("error", "string")]
 
 DECODED_EVENTS_SQL = """
+objs AS MATERIALIZED (SELECT * FROM payment_messages WHERE """ + JSON_OBJECT_SQL + """),
 decoded AS (
   SELECT topic_partition, topic_offset, """ + ", ".join(_field(n, k) for n, k in RAW_FIELDS) + """
-  FROM payment_messages WHERE """ + JSON_OBJECT_SQL + """
+  FROM objs
 ),
 events AS (
   SELECT topic_partition, topic_offset, order_time,

@@ -1,0 +1,51 @@
+"""Replaying a captured topic table as a file stream in arrival order.
+
+A topic captured to a table (envelope plus JSON value) is cut into
+arrival-ordered slices by ``ingest_ts``; each slice is written once, in
+arrival order, as its own files, so a file-stream reader with one file per
+trigger receives the messages in the order a consumer would. Slices are
+sized from the row count so no single write handles more than a bounded
+number of rows. Staging is idempotent: a folder already staged is reused,
+so a restarted stream never sees the same message twice.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardsentry.schemas import TOPIC_FILE
+from cardsentry.sources.sinks import path_exists
+
+ARRIVAL = ["ingest_ts", "topic_partition", "topic_offset"]
+MAX_ROWS_PER_SLICE = 1_000_000
+
+
+def stage_topic(spark: SparkSession, topic: DataFrame, folder: str, batches: int = 6) -> str:
+    marker = f"{folder}/_staged"
+    if path_exists(spark, marker):
+        return folder
+    rows = topic.count()
+    slices = max(batches, math.ceil(rows / MAX_ROWS_PER_SLICE))
+    us = F.unix_micros("ingest_ts")
+    keyed = topic.withColumn("_us", us)
+    cuts = keyed.approxQuantile("_us", [i / slices for i in range(1, slices)], 1e-4) if slices > 1 else []
+    bounds = [None, *sorted(set(int(c) for c in cuts)), None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_us") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("_us") < hi)
+        part = keyed.filter(cond).drop("_us")
+        part.orderBy(*ARRIVAL).coalesce(1).write.mode("append").parquet(f"{folder}/data")
+    spark.createDataFrame([("staged",)], "s string").write.mode("overwrite").text(marker)
+    return folder
+
+
+def read_topic_stream(spark: SparkSession, folder: str):
+    """The staged topic as a streaming DataFrame, one file per micro-batch."""
+    return (spark.readStream.schema(TOPIC_FILE).option("maxFilesPerTrigger", 1)
+            .parquet(f"{folder}/data"))
