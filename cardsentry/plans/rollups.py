@@ -71,8 +71,8 @@ def historical_merchant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = src.payments_with("payment_time", "merchant_id", "amount", "errors")
     rollup = history_rollup(payments, src.labels)
     target = scoped_dir(spark, "tables", "merchant_rollup_history", source=data_dir)
-    write_table(rollup.withColumn("window_date", F.to_date("window_start")), target,
-                partition_by=["grain", "window_date"])
+    dated = rollup.withColumn("window_date", F.to_date("window_start"))
+    write_table(dated.repartition("grain", "window_date"), target, partition_by=["grain", "window_date"])
     return (spark.read.parquet(target)
             .select("grain", "window_start", "window_end", "merchant_id", "txn_cnt",
                     "amount_sum", "fraud_cnt", "error_cnt"))

@@ -20,18 +20,18 @@ from cardsentry.operators.features import DEPLOYED_CATEGORICAL, DEPLOYED_FEATURE
 from cardsentry.plans.features import FittedContext, deployed_rows, training_rows
 from cardsentry.plans.inputs import Inputs
 from cardsentry.plans.messages import CARD_ATTRS, CLIENT_ATTRS, MERCHANT_ATTRS
-from cardsentry.session import scoped_dir
+from cardsentry.session import cut_lineage, scoped_dir
 from cardsentry.sources.sinks import path_exists, write_table
 
 MODEL_INPUTS = DEPLOYED_NUMERIC + [f"{c}_rate" for c in DEPLOYED_CATEGORICAL]
 NUMERIC_CONTEXT = features.CONTEXT_FEATURES
 TIER1_PRECISION = 0.99
 TIER2_RECALL = 0.90
-TIER1_PARAMS = {"trees": 100, "depth": 5, "learning_rate": 0.1}
-TIER2_GRID = [{"trees": 60, "depth": 4, "learning_rate": 0.1},
-              {"trees": 60, "depth": 6, "learning_rate": 0.1}]
+TIER1_PARAMS = {"trees": 60, "depth": 5, "learning_rate": 0.1}
+TIER2_GRID = [{"trees": 40, "depth": 4, "learning_rate": 0.1},
+              {"trees": 40, "depth": 6, "learning_rate": 0.1}]
 SEARCH_GRID = [{"depth": d, "trees": t, "learning_rate": lr}
-               for d in (3, 5) for t in (40,) for lr in (0.1, 0.3)]
+               for d in (3, 5) for t in (30,) for lr in (0.1, 0.3)]
 
 
 def three_way_split(labelled: DataFrame) -> DataFrame:
@@ -42,6 +42,20 @@ def three_way_split(labelled: DataFrame) -> DataFrame:
     return inner.unionByName(first.filter(F.col("split") == "test"))
 
 
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Cut a training frame from its lineage and give it partitions in proportion to its rows.
+
+    Tree learners run several passes per tree; a small frame spread over many
+    partitions spends its time on task overhead, a large one needs the spread.
+    """
+    cut = cut_lineage(df)
+    wanted = max(1, -(-cut.count() // ROWS_PER_TRAINING_PARTITION))
+    return cut.coalesce(wanted) if wanted < cut.rdd.getNumPartitions() else cut
+
+
 def _label_counts(df: DataFrame) -> tuple[int, int]:
     row = df.agg(F.count_if(F.col("is_fraud") == 1).alias("p"), F.count_if(F.col("is_fraud") == 0).alias("q")).first()
     return row["p"], row["q"]
@@ -53,10 +67,10 @@ class ContextData:
     def __init__(self, src: Inputs):
         fit = FittedContext(src.labelled)
         table = features.context_features(training_rows(src), fit.encodings, fit.prior, fit.reference_year)
-        split = three_way_split(src.labelled).checkpoint()
-        self.table = table.join(split.select("id", "split"), "id", "inner").checkpoint()
-        self.train = self.table.filter(F.col("split") == "train")
-        self.valid = self.table.filter(F.col("split") == "validation")
+        split = cut_lineage(three_way_split(src.labelled))
+        self.table = cut_lineage(table.join(split.select("id", "split"), "id", "inner"))
+        self.train = sized(self.table.filter(F.col("split") == "train"))
+        self.valid = sized(self.table.filter(F.col("split") == "validation"))
         self.test = self.table.filter(F.col("split") == "test")
 
 
@@ -122,18 +136,18 @@ class DeployedData:
     """
 
     def __init__(self, src: Inputs):
-        split = three_way_split(src.labelled).checkpoint()
+        split = cut_lineage(three_way_split(src.labelled))
         fit_ids = split.filter(F.col("split") == "train").select("id")
         self.reference_year = encoders.reference_year(src.labelled.join(fit_ids, "id", "left_semi"))
         table = features.deployed_features(deployed_rows(src), self.reference_year)
-        table = table.join(split.select("id", "split"), "id", "inner").checkpoint()
+        table = cut_lineage(table.join(split.select("id", "split"), "id", "inner"))
         train = table.filter(F.col("split") == "train")
-        self.encodings = encoders.fit_category_rates(train, DEPLOYED_CATEGORICAL).checkpoint()
+        self.encodings = cut_lineage(encoders.fit_category_rates(train, DEPLOYED_CATEGORICAL))
         self.prior = encoders.global_rate(self.encodings)
-        folded = sampling.assign_folds(train).checkpoint()
-        self.fit_rows = sampling.undersample(
-            encoders.oof_category_rates(folded, DEPLOYED_CATEGORICAL).drop("fold")).checkpoint()
-        self.valid = self.encode(table.filter(F.col("split") == "validation"))
+        folded = cut_lineage(sampling.assign_folds(train))
+        self.fit_rows = sized(sampling.undersample(
+            encoders.oof_category_rates(folded, DEPLOYED_CATEGORICAL).drop("fold")))
+        self.valid = sized(self.encode(table.filter(F.col("split") == "validation")))
         self.test = self.encode(table.filter(F.col("split") == "test"))
 
     def encode(self, df: DataFrame) -> DataFrame:
@@ -296,8 +310,8 @@ def _anomaly_scores(spark: SparkSession, src: Inputs) -> DataFrame:
     from cardsentry.operators.anomaly import fit_isolation_forest, score_isolation_forest
     fit = FittedContext(src.labelled)
     table = features.context_features(training_rows(src), fit.encodings, fit.prior, fit.reference_year)
-    split = sampling.stratified_split(src.labelled.select("id", "is_fraud")).checkpoint()
-    table = table.join(split.select("id", "split"), "id", "inner").checkpoint()
+    split = cut_lineage(sampling.stratified_split(src.labelled.select("id", "is_fraud")))
+    table = cut_lineage(table.join(split.select("id", "split"), "id", "inner"))
     forest = fit_isolation_forest(table.filter(F.col("split") == "train"), features.ANOMALY_INPUTS)
     return score_isolation_forest(spark, table, forest, features.ANOMALY_INPUTS)
 

@@ -75,3 +75,18 @@ def scoped_dir(spark: SparkSession, *parts: str, source: str | None = None) -> s
     else:
         base = f"{base}/cardsentry"
     return "/".join([base, *parts])
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once into the shared checkpoint folder and return the cut frame.
+
+    The frame is persisted first so writing the checkpoint does not compute it a
+    second time; the in-memory copy is released once the checkpoint exists.
+    """
+    from pyspark import StorageLevel
+
+    work_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = held.checkpoint(eager=True)
+    held.unpersist()
+    return cut
