@@ -33,7 +33,9 @@ def stage_topic(spark: SparkSession, topic: DataFrame, folder: str, batches: int
     keyed = topic.withColumn("_us", us)
     cuts = keyed.approxQuantile("_us", [i / slices for i in range(1, slices)], 1e-4) if slices > 1 else []
     bounds = [None, *sorted(set(int(c) for c in cuts)), None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
+    fs, data_path = _fs(spark, f"{folder}/data")
+    seen: set[str] = set()
+    for n, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("_us") >= lo)
@@ -41,10 +43,34 @@ def stage_topic(spark: SparkSession, topic: DataFrame, folder: str, batches: int
             cond = cond & (F.col("_us") < hi)
         part = keyed.filter(cond).drop("_us")
         part.orderBy(*ARRIVAL).coalesce(1).write.mode("append").parquet(f"{folder}/data")
+        seen = _stamp_new_files(fs, data_path, seen, n)
     spark.createDataFrame([("staged",)], "s string").write.mode("overwrite").text(marker)
     return folder
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _stamp_new_files(fs, data_path, seen: set[str], slice_no: int) -> set[str]:
+    """Give the files of slice ``slice_no`` a modification time after every earlier slice.
+
+    A file stream reads files in modification-time order; writes made within
+    the same clock tick would otherwise tie and could be read out of order.
+    """
+    base_ms = 1_000_000_000_000
+    names = set()
+    for status in fs.listStatus(data_path):
+        path = status.getPath()
+        name = path.getName()
+        names.add(name)
+        if name not in seen and not name.startswith(("_", ".")):
+            fs.setTimes(path, base_ms + slice_no * 1000, -1)
+    return names
+
+
 def read_topic_stream(spark: SparkSession, folder: str):
     """The staged topic as a streaming DataFrame, one file per micro-batch."""
     return (spark.readStream.schema(TOPIC_FILE).option("maxFilesPerTrigger", 1)

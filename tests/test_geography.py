@@ -50,3 +50,22 @@ def test_overlap_lowest_code_wins(spark):
 def test_missing_view_input_is_named(spark):
     with pytest.raises(ValueError, match="t2"):
         geography.register_views(spark, {"t1": spark.range(1), "t2": None})
+
+
+def test_region_shapes_round_trip(spark, sf01):
+    import json
+
+    from cardsentry.plans import loading
+    got = {r.stusps: r for r in loading.load_state_shapes(spark, sf01).collect()}
+    raw = spark.read.parquet(f"{sf01}/state_shapes.parquet").orderBy("feature_no").collect()
+    expected = {}
+    for r in raw:
+        props, geom = r.properties, r.geometry
+        if not props or not props.STUSPS or not props.NAME or geom is None or geom.coordinates is None:
+            continue
+        coords = json.loads(geom.coordinates)
+        expected[props.STUSPS] = (props.NAME, geom.type, [coords] if geom.type == "Polygon" else coords)
+    assert set(got) == set(expected)
+    for code, (name, gtype, polys) in expected.items():
+        assert (got[code].name, got[code].geometry_type) == (name, gtype)
+        assert [[[list(p) for p in ring] for ring in poly] for poly in got[code].polygons] == polys

@@ -69,3 +69,25 @@ def test_rollups_bounded_by_batch_totals(spark, sf01):
     assert totals["1d"] >= totals["1m"]
     assert {v.name for v in spark.catalog.listTables() if v.name.startswith("vw_agg_")} >= {
         "vw_agg_1m", "vw_agg_1h", "vw_agg_1d"}
+
+
+def test_late_payment_leaves_minute_window_but_counts_in_hour_and_day(spark, tmp_path):
+    import json
+    from datetime import datetime
+
+    # Made-up scored messages. Spark drops a row by the watermark reached two micro-batches
+    # earlier, so a further batch separates the payment that advances time from the late one.
+    def msg(pid, order_time):
+        return json.dumps({"id": pid, "order_id": pid, "order_time": order_time, "client_id": 1, "card_id": 1,
+                           "merchant_id": 7, "amount": 5.0, "use_chip": "Chip Transaction", "error": "-",
+                           "is_valid": 1, "is_fraud": 0, "is_severe_fraud": 0})
+
+    rows = [(0, 0, None, msg(1, "2025-01-15 10:10:00.000"), datetime(2025, 1, 15, 10, 10, 1)),
+            (0, 1, None, msg(2, "2025-01-15 10:11:00.000"), datetime(2025, 1, 15, 10, 15, 0)),
+            (0, 2, None, msg(3, "2025-01-15 10:00:30.000"), datetime(2025, 1, 15, 10, 20, 0))]
+    folder = str(tmp_path / "topic")
+    spark.createDataFrame(rows, "topic_partition int, topic_offset long, msg_key string, msg_value string, "
+                                "ingest_ts timestamp").write.parquet(f"{folder}/scored_messages.parquet")
+    out = {(r.grain, r.window_start.strftime("%H:%M")): r.txn_cnt
+           for r in streams.merchant_rollup_stream(spark, folder).collect()}
+    assert out == {("1m", "10:10"): 1, ("1m", "10:11"): 1, ("1h", "10:00"): 3, ("1d", "00:00"): 3}
