@@ -15,7 +15,7 @@ __all__ = [
     "income_ratio", "hour_of", "is_night", "pin_years_gap", "category_key", "state_key",
     "age_group", "debt_to_income", "parse_time", "parse_time_millis", "format_millis",
     "epoch_micros", "finite_or_zero", "is_json_object", "NO_GAP_SECONDS",
-    "TIME_PATTERN", "MILLIS_PATTERN",
+    "TIME_PATTERN", "MILLIS_PATTERN", "local_wall_clock",
 ]
 
 # Card brand and card type codes of the baseline feature set, numbered in this order.
@@ -168,3 +168,8 @@ def is_json_object(c, parsed: Column | None = None) -> Column:
     parsed = F.try_parse_json(text) if parsed is None else parsed
     whole = F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & whole, F.lit(False))
+
+
+def local_wall_clock(zone: str) -> Column:
+    """The current time as the wall clock of ``zone`` (processing-time stamp for outputs)."""
+    return F.from_utc_timestamp(F.current_timestamp(), zone)

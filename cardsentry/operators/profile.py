@@ -46,3 +46,21 @@ def class_weights(labelled: DataFrame, label: str = "is_fraud") -> DataFrame:
         F.struct(F.lit("balanced").alias("mode"), div(n, 2 * F.col("p")).alias("positive_weight"),
                  div(n, 2 * F.col("q")).alias("negative_weight")))
     return agg.select(F.inline(rows))
+
+
+def numeric_columns(df: DataFrame, keep: list[str] = ("id", "is_fraud")) -> DataFrame:
+    """Only the numeric feature columns (plus the ``keep`` columns), for numeric-only learners."""
+    from pyspark.sql.types import NumericType
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keep]
+    return df.select(*[c for c in keep if c in df.columns], *numeric)
+
+
+def preview(df: DataFrame, n: int = 5, order: str = "id") -> DataFrame:
+    """The first ``n`` rows of a prepared table by ``order`` (a top-n, not a sample)."""
+    return df.orderBy(order).limit(n)
+
+
+def stamp_processing_time(df: DataFrame, column: str = "order_time", zone: str = "UTC") -> DataFrame:
+    """Overwrite ``column`` with the processing wall clock of ``zone``; the event time is kept apart."""
+    from cardsentry.functions import local_wall_clock
+    return df.withColumn(f"event_{column}", F.col(column)).withColumn(column, local_wall_clock(zone))

@@ -46,3 +46,22 @@ def load_if_empty(df: DataFrame, path: str) -> bool:
         return False
     write_table(df, path)
     return True
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int = 1) -> DataFrame:
+    """Read a relational table; with ``partition_column`` the read is split into ranges."""
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                     mode: str = "append", batch_size: int = 1000) -> None:
+    """Write rows to a relational table from the executors, ``batch_size`` rows per insert batch."""
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    df.write.jdbc(url, table, mode=mode, properties=props)
