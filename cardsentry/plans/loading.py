@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.operators import enrich, profile
 from cardsentry.plans.inputs import (LABELLED_PAYMENTS_SQL_CTE, TYPED_ALL_CARDS_SQL,

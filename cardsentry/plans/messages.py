@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.operators import enrich
 from cardsentry.plans.inputs import TYPED_CARDHOLDERS_SQL, TYPED_CARDS_SQL, Inputs
@@ -48,7 +47,7 @@ def malformed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the topic jobs.
-def _field(name: str, kind: str) -> str:
+def json_field_sql(name: str, kind: str) -> str:
     path = f"'$.{name}'"
     if kind == "string":
         return f"CASE WHEN json_type(msg_value, {path}) = 'VARCHAR' THEN msg_value->>{path} END AS {name}"
@@ -71,7 +70,7 @@ RAW_FIELDS = [("order_time", "string"), ("id", "long"), ("client_id", "long"), (
 DECODED_EVENTS_SQL = """
 objs AS MATERIALIZED (SELECT * FROM payment_messages WHERE """ + JSON_OBJECT_SQL + """),
 decoded AS (
-  SELECT topic_partition, topic_offset, """ + ", ".join(_field(n, k) for n, k in RAW_FIELDS) + """
+  SELECT topic_partition, topic_offset, """ + ", ".join(json_field_sql(n, k) for n, k in RAW_FIELDS) + """
   FROM objs
 ),
 events AS (

@@ -255,7 +255,8 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, objective: str = "
                                        "objective_value double, threshold double, chosen int")
 
 
-def _tier_bundle(spark: SparkSession, data_dir: str, name: str, fit):
+def tier_bundle(spark: SparkSession, data_dir: str, name: str, fit):
+    """Load a saved tier bundle for this data folder, training and saving it first if absent."""
     path = _bundle_path(spark, data_dir, name)
     if not path_exists(spark, f"{path}/meta"):
         fit(spark, data_dir)
@@ -264,7 +265,7 @@ def _tier_bundle(spark: SparkSession, data_dir: str, name: str, fit):
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most important features of the tier 1 model, named from its saved feature list."""
-    model, meta, _ = _tier_bundle(spark, data_dir, "tier1", fit_tier1)
+    model, meta, _ = tier_bundle(spark, data_dir, "tier1", fit_tier1)
     return models.top_importances(model, meta.features, 5, spark)
 
 
@@ -286,8 +287,8 @@ def scorer_rows(events: DataFrame, src: Inputs, ts: str, error_ok) -> DataFrame:
 def batch_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the payment history with the saved two-tier cascade and write the scored table."""
     src = Inputs(spark, data_dir)
-    tier1 = _tier_bundle(spark, data_dir, "tier1", fit_tier1)
-    tier2 = _tier_bundle(spark, data_dir, "tier2", fit_tier2)
+    tier1 = tier_bundle(spark, data_dir, "tier1", fit_tier1)
+    tier2 = tier_bundle(spark, data_dir, "tier2", fit_tier2)
     pay = src.payments_with("payment_time", "client_id", "card_id", "merchant_id", "amount", "use_chip", "errors")
     rows = scorer_rows(pay, src, "payment_time", F.col("errors").isNull())
     valid = rows.filter(F.col("is_valid") == 1)
