@@ -91,3 +91,14 @@ def test_late_payment_leaves_minute_window_but_counts_in_hour_and_day(spark, tmp
     out = {(r.grain, r.window_start.strftime("%H:%M")): r.txn_cnt
            for r in streams.merchant_rollup_stream(spark, folder).collect()}
     assert out == {("1m", "10:10"): 1, ("1m", "10:11"): 1, ("1h", "10:00"): 3, ("1d", "00:00"): 3}
+
+
+def test_restarted_streams_do_not_double_count(spark, sf001):
+    first_velocity = sorted(tuple(r) for r in streams.stream_client_velocity(spark, sf001).collect())
+    first_rollup = sorted((r.grain, r.window_start, r.merchant_id, r.txn_cnt)
+                          for r in streams.merchant_rollup_deduplicated(spark, sf001).collect())
+    again_velocity = sorted(tuple(r) for r in streams.stream_client_velocity(spark, sf001).collect())
+    again_rollup = sorted((r.grain, r.window_start, r.merchant_id, r.txn_cnt)
+                          for r in streams.merchant_rollup_deduplicated(spark, sf001).collect())
+    assert first_velocity == again_velocity
+    assert first_rollup == again_rollup
