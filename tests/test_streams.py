@@ -102,3 +102,12 @@ def test_restarted_streams_do_not_double_count(spark, sf001):
                           for r in streams.merchant_rollup_deduplicated(spark, sf001).collect())
     assert first_velocity == again_velocity
     assert first_rollup == again_rollup
+
+
+def test_reconciliation_never_shows_extra_stream_rows(spark, sf001):
+    out = streams.merchant_rollup_reconciliation(spark, sf001)
+    assert out.filter("late_dropped_cnt < 0").count() == 0
+    totals = {r.grain: (r.b, r.s) for r in out.groupBy("grain").agg(
+        F.sum("batch_txn_cnt").alias("b"), F.sum("stream_txn_cnt").alias("s")).collect()}
+    assert set(totals) == {"1m", "1h", "1d"}
+    assert len({b for b, _ in totals.values()}) == 1
