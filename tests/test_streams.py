@@ -111,3 +111,8 @@ def test_reconciliation_never_shows_extra_stream_rows(spark, sf001):
         F.sum("batch_txn_cnt").alias("b"), F.sum("stream_txn_cnt").alias("s")).collect()}
     assert set(totals) == {"1m", "1h", "1d"}
     assert len({b for b, _ in totals.values()}) == 1
+
+
+def test_ledger_matches_reference_sql_on_odd_rows(spark, odd):
+    got = spark_pdf(streams.payment_ledger_stream(spark, odd).drop("processed_at"))
+    assert_same(got, duck(odd, streams.PAYMENT_LEDGER_SQL))
