@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -24,9 +25,11 @@ def test_ledger_first_delivery_wins_and_replay_is_stable(spark, sf01):
     assert_same(again, rows)
 
 
-def test_stream_velocity_equals_batch_for_in_order_messages(spark, sf01):
-    got = {r.id: r for r in streams.stream_client_velocity(spark, sf01).collect()}
-    src = Inputs(spark, sf01)
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_stream_velocity_equals_batch_for_in_order_messages(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {r.id: r for r in streams.stream_client_velocity(spark, data_dir).collect()}
+    src = Inputs(spark, data_dir)
     checked = validated(src, streams._decoded_payments(src.raw("payment_messages")))
     arrival = Window.partitionBy("id").orderBy("ingest_ts", "topic_partition", "topic_offset")
     firsts = (checked.filter((F.col("is_valid") == 1) & F.col("event_time").isNotNull())
