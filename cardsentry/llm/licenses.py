@@ -7,7 +7,6 @@ word by word, and a notice's key phrase has to stand there completely.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.shared import raw_text, read_documents
+from cardsentry.llm.shared import rarity, raw_text, read_documents
 
 #: ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
 WORD_BYTES = bytes(b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -67,25 +66,6 @@ def text_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-def rarity(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, float]:
-    """The inverse document frequency of each vocabulary word over all of ``docs``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, counts = 0, dict.fromkeys(vocabulary, 0)
-        for batch in batches:
-            n += batch.num_rows
-            for text in batch.column(0):
-                for word in vocabulary.intersection(text_words(text.as_py())):
-                    counts[word] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([b"", *counts], pa.binary()), pa.array([n, *counts.values()], pa.int64())],
-                                         names=["word", "n"])
-
-    found = docs.select(raw_text().alias("text")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n"))
-    counts = {bytes(w): n for w, n in found.collect()}
-    n = counts.pop(b"", 0)
-    return {w: math.log((n + 1) / (counts.get(w, 0) + 0.5)) for w in vocabulary}
-
-
 class Index:
     """Anchor words with the notices and the offsets at which they stand."""
 
@@ -125,7 +105,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     ignored.
     """
     known = notices(PHRASES if phrases is None else phrases, NOTICES if templates is None else templates)
-    index = Index(known, rarity(docs, {w for n in known for w in n.words}))
+    index = Index(known, rarity(docs, {w for n in known for w in n.words}, text_words))
 
     def scan(text: bytes | None) -> tuple:
         words = text_words(text)

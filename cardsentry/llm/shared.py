@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,20 @@ def chunks(texts: list, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def arrow_batch(names: list[str], columns: list, types: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t)
-                                       for c, t in zip(columns, types)], names=names)
+def rarity(docs: DataFrame, vocabulary: set[bytes], split: Callable[[bytes | None], list[bytes]]) -> dict[bytes, float]:
+    """The inverse document frequency of each word of a bounded ``vocabulary`` over all of ``docs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, counts = 0, dict.fromkeys(vocabulary, 0)
+        for batch in batches:
+            n += batch.num_rows
+            for text in batch.column(0):
+                for word in vocabulary.intersection(split(text.as_py())):
+                    counts[word] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([b"", *counts], pa.binary()), pa.array([n, *counts.values()], pa.int64())],
+                                         names=["word", "n"])
+
+    found = docs.select(raw_text().alias("text")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n"))
+    counts = {bytes(w): n for w, n in found.collect()}
+    n = counts.pop(b"", 0)
+    return {w: math.log((n + 1) / (counts.get(w, 0) + 0.5)) for w in vocabulary}
