@@ -21,7 +21,8 @@ from cardsentry.llm.shared import fold, rarity, raw_text, read_documents, settle
 EXAMPLES = 4_096
 #: Stems kept, at most, and how many standard deviations apart their shares among toxic and clean examples must be.
 STEMS, APART = 512, 4.5
-STEM_BYTES = 5
+#: A word's stems are its first so many bytes.
+STEM_BYTES = (4, 5, 6, 7, 8)
 #: Different example vectors that vote, and example vectors in a block.
 NEIGHBOURS, BLOCK = 15, 32
 
@@ -30,7 +31,9 @@ LETTERS = bytes(b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 6
 
 
 def stems(text: bytes | None) -> list[bytes]:
-    return [w[:STEM_BYTES] for w in (text or b"").translate(LETTERS).split()]
+    """The stems of a text's different words; a word shorter than all of them is its own stem."""
+    words = set((text or b"").translate(LETTERS).split())
+    return [w[:n] for n in STEM_BYTES for w in words if len(w) >= n or n == STEM_BYTES[0]]
 
 
 def choose_examples(labels: DataFrame) -> DataFrame:
