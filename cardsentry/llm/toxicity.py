@@ -19,8 +19,8 @@ from cardsentry.llm.shared import fold, rarity, raw_text, read_documents, settle
 
 #: Labelled examples of each class that the classifier is fitted on, at most.
 EXAMPLES = 4_096
-#: Stems kept, at most, and how many standard deviations apart their shares among toxic and clean examples must be.
-STEMS, APART = 512, 4.5
+#: Stems kept, at most. Their presence must correlate with the label at least so much, and so many standard deviations.
+STEMS, CORRELATION, DEVIATIONS = 512, 0.1, 4.5
 #: A word's stems are its first so many bytes.
 STEM_BYTES = (4, 5, 6, 7, 8)
 #: Different example vectors that vote, and example vectors in a block.
@@ -45,12 +45,13 @@ def choose_examples(labels: DataFrame) -> DataFrame:
 
 
 def telling_stems(examples: DataFrame, toxic: int, clean: int) -> list[bytes]:
-    """The stems whose shares among toxic and clean examples differ most, in bits of chance."""
+    """The stems whose presence in an example says most about its label."""
+    least = max(CORRELATION * (toxic + clean) ** 0.5, DEVIATIONS)
     share = F.col("n") / (toxic + clean)
     apart = (F.col("n1") / toxic - (F.col("n") - F.col("n1")) / clean) / F.sqrt(share * (1.0001 - share) * (1 / toxic + 1 / clean))
     found = (examples.select("label", F.explode(F.map_keys("stems")).alias("stem")).groupBy("stem")
              .agg(F.count("*").alias("n"), F.sum("label").alias("n1"))
-             .select("stem", F.abs(apart).alias("apart")).where(F.col("apart") >= APART)
+             .select("stem", F.abs(apart).alias("apart")).where(F.col("apart") >= least)
              .orderBy(F.desc("apart"), "stem").limit(STEMS))
     return [bytes(r.stem) for r in found.collect()]
 
