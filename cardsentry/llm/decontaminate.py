@@ -17,6 +17,7 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +190,15 @@ class Items:
                     best[text, item] = edits, max(0, base + low - int(begin[k]) + end - len(words))
 
 
+def item_blocks(benchmark: DataFrame) -> Iterator:
+    """The items of ``benchmark`` as broadcast blocks of about ``ITEMS``."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), raw_text().alias("text"))
+    blocks = max(1, -(-items.count() // ITEMS))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Items([(r.item_id, bytes(r.text)) for r in rows]))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, edits (over words), similarity and first_word (about where the passage starts) for each row of
     ``docs`` and item of ``benchmark`` whose words the text has with at most a fifth of them edited.
@@ -196,15 +206,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts and items of fewer than ``FEWEST`` words match nothing. Repeated rows are searched each; other
     columns are ignored.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), raw_text().alias("text"))
-    blocks = max(1, -(-items.count() // ITEMS))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
     schema = "doc_id long, item_id long, edits long, similarity double, first_word long"
 
-    def one_pass(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Items([(r.item_id, bytes(r.text)) for r in rows]))
-
+    def one_pass(shared) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = shared.value
             for batch in batches:
@@ -218,13 +223,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return texts.mapInArrow(run, schema)
 
-    return reduce(DataFrame.union, map(one_pass, range(blocks)))
+    return reduce(DataFrame.union, map(one_pass, item_blocks(benchmark)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage."""
-    hit = find_passages(docs, benchmark).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"] == hit["hit_id"], "left_anti")
+    """The rows of ``docs`` without a benchmark passage, with all their columns."""
+
+    def without(docs: DataFrame, shared) -> DataFrame:
+        @F.pandas_udf("boolean")
+        def clean(text: pd.Series) -> pd.Series:
+            hit = {t for t, _, _, _ in shared.value.search(text.tolist())} if shared.value.ids else ()
+            return pd.Series([i not in hit for i in range(len(text))], dtype=bool)
+
+        return docs.where(clean(raw_text()))
+
+    return reduce(without, item_blocks(benchmark), docs)
 
 
 def document_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.shared import raw_text, read_documents, settle
 
-#: Blocks that a source's documents are dealt to.
-BLOCKS = 1_024
+#: Blocks that a source's documents are dealt to, and words of all sources for each output shard, about.
+BLOCKS, SHARD_WORDS = 1_024, 8_000_000
 #: Weights of the sources in order of their names; they repeat.
 WEIGHTS = (3, 1, 2)
 #: Size of the mix as a share of all sizes, and how often a source may be used at most.
@@ -92,7 +92,7 @@ def block_of(seed: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
 
 
-def plan_mix(sized: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
+def plan_mix(sized: DataFrame, seed: int = 7) -> DataFrame:
     """The rows of ``sized`` with source_size, target and ``shards``: the shards that take the row, one for each time.
 
     What the driver holds has a row for each source and block, at most ``BLOCKS`` for a source.
@@ -104,6 +104,7 @@ def plan_mix(sized: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
         sums.setdefault(source, {})[block] = size
     sources = sorted(sums, key=lambda s: (s is None, s or ""))
     sizes = [sum(sums[s].values()) for s in sources]
+    shards = 1 + int(TOTAL * sum(sizes)) // SHARD_WORDS
     wanted = targets(sizes)
     rng = np.random.default_rng(seed)
     draws = [draw_blocks({b: n for b, n in sums[s].items() if n}, t, rng) for s, t in zip(sources, wanted)]
@@ -126,16 +127,16 @@ def plan_mix(sized: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
     return placed.where("missing is null").union(cut).select("doc_id", "source", "size", "source_size", "target", "shards")
 
 
-def mix(docs: DataFrame, shards: int = 16, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: the rows of ``docs``, as often as they are taken, with ``mix_shard``; shuffled within shards.
 
     Documents without words are never taken, and null sources are one source. Rows that share an id are taken alike.
     """
-    plan = plan_mix(settle(with_sizes(docs), "sizes"), shards, seed).where("size > 0 and size(shards) > 0").select(
+    plan = plan_mix(settle(with_sizes(docs), "sizes"), seed).where("size > 0 and size(shards) > 0").select(
         F.col("doc_id").alias("mixed_id"), "shards").groupBy("mixed_id").agg(F.max("shards").alias("shards"))
     return (docs.join(plan, docs["doc_id"].eqNullSafe(plan["mixed_id"]))
             .select(*[docs[c] for c in docs.columns], F.posexplode("shards").alias("mix_copy", "mix_shard"))
-            .repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_copy", F.lit(seed)))
+            .repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_copy", F.lit(seed)))
             .drop("mix_copy"))
 
 

@@ -192,6 +192,12 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFr
         F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` without those whose near-duplicate group has a smaller doc_id. Rows without an id stay."""
+    other = near_duplicates(docs, size, distance).where("component_id <> doc_id").select(F.col("doc_id").alias("other_id")).distinct()
+    return docs.join(settle(other, "near-duplicates"), F.col("doc_id") == F.col("other_id"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by three-word SimHash at two bits or fewer."""
     return near_duplicates(read_documents(spark, data_dir))

@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,6 +194,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         run, "doc_id long, held_out boolean, score double, predicted int, nearest array<long>, evidence string")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``score_toxicity`` gives less than 0.5, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_neighbours(docs, labels.where(fold(5) != 0)))
+
+    @F.pandas_udf("boolean")
+    def clean(text: pd.Series) -> pd.Series:
+        return pd.Series([not shared.value or shared.value.score(t)[0] < 0.5 for t in text], dtype=bool)
+
+    return docs.where(clean(raw_text()))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned from the labels table."""
     return score_toxicity(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+from cardsentry.llm import mixture
 from cardsentry.llm.mixture import mix, mixture_shares, split_quotas, targets
 from tests.llm.helpers import ODD, documents, with_clashing_columns
 
@@ -42,12 +43,13 @@ def test_quotas_are_split_exactly():
     assert max(p.sum() for p in parts) - min(p.sum() for p in parts) <= 3
 
 
-def test_the_mix_repeats_rows_as_planned(spark):
+def test_the_mix_repeats_rows_as_planned(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SHARD_WORDS", 300)
     docs = documents(spark, [f"word {i} " * (i % 9) for i in range(400)], source=["x", "y"] * 200)
     planned = {r.doc_id: r.taken // r.size if r.size else 0 for r in mixture_shares(docs).collect()}
     rows = mix(docs).collect()
     assert Counter(r.doc_id for r in rows) == Counter({k: n for k, n in planned.items() if n})
-    assert {r.mix_shard for r in rows} <= set(range(16))
+    assert len({r.mix_shard for r in rows}) > 5
 
 
 def test_null_ids_repeats_and_an_empty_table(spark):
