@@ -26,7 +26,7 @@ LENGTH, ANCHOR, FIRST = 200, 32, 8
 BLOCK = 1 << 22
 #: Bytes of segments that are ranked together, about.
 RANKED = 3 << 20
-#: A bucket with more segments than this is not brought together: its suffixes are counted by identifier instead.
+#: A bucket with more different segments than this is not brought together: its suffixes are counted by identifier instead.
 CROWD = 50_000
 
 
@@ -107,6 +107,7 @@ def batch_of(schema: str, *columns) -> pa.RecordBatch:
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of all texts. Equal segments of a batch make one row, so copies and repeated lines travel as one."""
     for batch in batches:
         found = []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -115,7 +116,31 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bucket, whole, start, count = segments(text[b:b + BLOCK + LENGTH - 1])
                 found.append((bucket.view(np.int64), whole.view(np.int64), np.full(len(start), key), place(start + b, count)))
         if found:
-            yield batch_of("bucket whole key place", *map(np.concatenate, zip(*found)))
+            bucket, whole, key, at = map(np.concatenate, zip(*found))
+            order = np.lexsort((whole, bucket))
+            bucket, whole = bucket[order], whole[order]
+            first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (whole[1:] != whole[:-1])))
+            edges = np.append(first, len(order))
+            refs = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((edges * 16).astype(np.int32)),
+                                                                   pa.py_buffer(np.column_stack((key, at))[order])])
+            yield batch_of("bucket whole copies refs", bucket[first], whole[first], np.diff(edges), refs)
+
+
+def unpack(refs: bytes) -> np.ndarray:
+    """Rows of key and place."""
+    return np.frombuffer(refs, np.int64).reshape(-1, 2)
+
+
+def all_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        refs = unpack(b"".join(batch.column(0).to_pylist()))
+        yield batch_of("key place", refs[:, 0], refs[:, 1])
+
+
+def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        refs = unpack(b"".join(r[:16] for r in batch.column(0).to_pylist()))
+        yield batch_of("key place bucket alone different", refs[:, 0], refs[:, 1], *batch.columns[1:])
 
 
 def rank_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +172,7 @@ def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed segments."""
     for batch in batches:
         rows = [(s["bucket"], key, s["place"], s["alone"], text[s["place"] >> 8:(s["place"] >> 8) + (s["place"] & 255) + LENGTH])
-                for key, text, listed in zip(*(c.to_pylist() for c in batch.columns)) for s in listed]
+                for key, text, listed in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "listed"))) for s in listed]
         if rows:
             yield batch_of("bucket key place alone piece", *map(list, zip(*rows)))
 
@@ -161,27 +186,34 @@ def name_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                            place(np.arange(len(name)) + (at >> 8), np.ones(len(name), np.int64)), np.full(len(name), alone))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """key, doc_id and text. Both joins of texts read all three columns, so Spark shuffles the texts once for both."""
+    return docs.select(row_key(), F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
     """``key`` (see ``row_key``) and ``places`` for each row of ``docs`` with suffixes that occur elsewhere too."""
-    texts = docs.select(row_key(), raw_text().alias("text"))
-    cut = texts.mapInArrow(cut_segments, "bucket long, whole long, key long, place long").repartition("bucket")
+    texts = keyed(docs)
+    cut = texts.select("key", "text").mapInArrow(cut_segments, "bucket long, whole long, copies long, refs binary").repartition("bucket")
     bucket, whole = Window.partitionBy("bucket"), Window.partitionBy("bucket", "whole")
     found = settle(
-        cut.withColumn("copies", F.count("*").over(whole)).withColumn("nth", F.row_number().over(whole.orderBy("key", "place")))
-        .withColumn("n", F.count("*").over(bucket)).where("n > 1")
-        .select("key", "place", "n", (F.col("copies") == 1).alias("alone"),
-                F.when((F.col("nth") == 1) & (F.col("copies") < F.col("n")), F.col("bucket")).alias("bucket")), "segments")
-    listed = found.where("bucket is not null").groupBy("key").agg(
-        F.collect_list(F.struct("bucket", "place", "alone", "n")).alias("listed"))
+        cut.select("*", F.sum("copies").over(whole).alias("all_copies"), F.row_number().over(whole.orderBy("refs")).alias("nth"),
+                   F.sum("copies").over(bucket).alias("n")).where("n > 1")
+        .select("*", F.count(F.when(F.col("nth") == 1, 1)).over(bucket).alias("different"))
+        .select("refs", "different", (F.col("all_copies") == 1).alias("alone"),
+                F.when((F.col("nth") == 1) & (F.col("different") > 1), F.col("bucket")).alias("bucket")), "segments")
+    listed = found.where("bucket is not null").select("refs", "bucket", "alone", "different").mapInArrow(
+        first_places, "key long, place long, bucket long, alone boolean, different long").groupBy("key").agg(
+        F.collect_list(F.struct("bucket", "place", "alone", "different")).alias("listed"))
     schema = "bucket long, key long, place long, alone boolean, piece binary"
 
     def pieces(crowded: bool) -> DataFrame:
-        wanted = listed.withColumn("listed", F.filter("listed", lambda s: (s["n"] > CROWD) == F.lit(crowded))).where("size(listed) > 0")
-        return texts.join(wanted, "key").select("key", "text", "listed").mapInArrow(pieces_of, schema)
+        wanted = listed.withColumn("listed", F.filter("listed", lambda s: (s["different"] > CROWD) == F.lit(crowded))).where("size(listed) > 0")
+        return texts.join(wanted, "key").select("key", "doc_id", "text", "listed").mapInArrow(pieces_of, schema)
 
     ranked = pieces(False).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(rank_segments, "key long, place long")
-    parts = found.where("not alone").select("key", "place").union(ranked)
-    if found.where(F.col("n") > CROWD).limit(1).count():
+    parts = found.where("not alone").select("refs").mapInArrow(all_places, "key long, place long").union(ranked)
+    if found.where(F.col("different") > CROWD).limit(1).count():
         named = settle(pieces(True).mapInArrow(name_suffixes, "bucket long, name long, key long, place long, alone boolean"), "suffixes")
         twice = settle(named.groupBy("bucket", "name").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "twice")
         parts = parts.union(named.where("alone").join(twice, ["bucket", "name"]).select("key", "place"))
@@ -239,8 +271,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, gone, spans)), pa.array(digests, pa.string())],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    texts = docs.select(row_key(), F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
-    return texts.join(places, "key", "left").select("doc_id", "text", "places").mapInArrow(
+    return keyed(docs).join(places, "key", "left").select("doc_id", "text", "places").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
