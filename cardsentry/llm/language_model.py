@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm.recurrent import END, ENDINGS, FREQUENT, Network
-from cardsentry.llm.shared import fold, raw_text, read_documents, settle
+from cardsentry.llm.shared import chunks, fold, raw_text, read_documents, settle
 
 #: Words whose counts every task holds, at most, and how long they may be.
 SHARED_WORDS, SHARED_BYTES = 200_000, 40
+#: Bytes of text that the network reads side by side, about.
+READ_BYTES = 12 << 20
 #: Different words that a task counts before it passes their counts on.
 COUNTED = 400_000
 #: Training texts are dealt to sixteen parts; each round of averaging takes the next ones.
@@ -71,7 +73,7 @@ class Vocabulary:
         for w in top:
             if w in listed:
                 other[ending(w[-2:])] -= listed[w] + 1
-        self.symbols = np.append(symbols, -1)
+        self.symbols = np.append(symbols, -1).astype(np.int16)
         shares = np.zeros(FREQUENT)
         shares[:len(top)] = count[:len(top)] + 1
         self.log_other = np.concatenate([np.zeros(FREQUENT), np.log10(other)])
@@ -82,7 +84,7 @@ class Vocabulary:
         """A text's symbols with its end, the numbers of its shared words, and its other words."""
         words = words_of(text)
         numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int32, len(words))
-        symbols = np.append(self.symbols[numbers], np.int32(END))
+        symbols = np.append(self.symbols[numbers], np.int16(END))
         at = np.flatnonzero(numbers < 0)
         rare = [words[i] for i in at.tolist()]
         symbols[at] = [FREQUENT + ending(w[-2:]) for w in rare]
@@ -106,9 +108,11 @@ def fit_network(docs: DataFrame, vocabulary) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             network, memory, read = Network(shared.value.copy()), {}, 0
             for batch in batches:
-                texts = [vocabulary.value.read(t.as_py())[0] for t in batch.column(0)]
-                network.train(texts, memory)
-                read += sum(map(len, texts))
+                texts = batch.column(0).to_pylist()
+                for a, b in chunks(texts, READ_BYTES):
+                    symbols = [vocabulary.value.read(t)[0] for t in texts[a:b]]
+                    network.train(symbols, memory)
+                    read += sum(map(len, symbols))
             if read:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(Network.SIZE, dtype=np.int32)), pa.array(network.flat.astype(float) * read),
                                                   pa.array(np.full(Network.SIZE, float(read)))], names=["at", "value", "read"])
@@ -137,16 +141,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, reader = vocabulary.value, Network(network.value)
         for batch in batches:
-            texts = [known.read(t.as_py()) for t in batch.column(2)]
-            model = reader.score([symbols for symbols, _, _ in texts]) / np.log(10)
-            base = np.array([known.log_count[numbers].sum() for _, numbers, _ in texts])
-            # Beside its class, a word that is not among the frequent ones has its share of the class's counts.
-            model += [known.log_count[numbers[numbers >= FREQUENT]].sum() - known.log_other[symbols].sum() for symbols, numbers, _ in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(s) for s, _, _ in texts], pa.int64()),
-                 pa.array([int((known.log_count[numbers] > 0).sum()) for _, numbers, _ in texts], pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(model, pa.float64()), pa.array([list(Counter(rare).items()) for _, _, rare in texts], pa.map_(pa.binary(), pa.int64()))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
+            every = batch.column(2).to_pylist()
+            for a, b in chunks(every, READ_BYTES):
+                texts = [known.read(t) for t in every[a:b]]
+                model = reader.score([symbols for symbols, _, _ in texts]) / np.log(10)
+                # Beside its class, a word that is not among the frequent ones has its share of the class's counts.
+                model += [known.log_count[numbers[numbers >= FREQUENT]].sum() - known.log_other[symbols].sum() for symbols, numbers, _ in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(a, b - a) for c in batch.columns[:2]), pa.array([len(s) for s, _, _ in texts], pa.int64()),
+                     pa.array([int((known.log_count[numbers] > 0).sum()) for _, numbers, _ in texts], pa.int64()),
+                     pa.array([known.log_count[numbers].sum() for _, numbers, _ in texts], pa.float64()), pa.array(model, pa.float64()),
+                     pa.array([list(Counter(rare).items()) for _, _, rare in texts], pa.map_(pa.binary(), pa.int64()))],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
 
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (fold(7) == 2).alias("held_out"), raw_text().alias("text")).mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, rare map<binary,long>")

@@ -29,7 +29,8 @@ def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
 
     Returns the symbols and the texts' numbers, both (steps, lanes), with -1 where a lane is over; long lanes come first.
     """
-    n = max(1, min(most, len(texts)))
+    sizes = [len(t) for t in texts]
+    n = max(1, min(most, len(texts), 2 * sum(sizes) // max(sizes)))  # else a long text would make all lanes long
     free = [(0, lane) for lane in range(n)]
     content: list[list[int]] = [[] for _ in range(n)]
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
@@ -38,7 +39,7 @@ def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
         heapq.heappush(free, (length + len(texts[i]), lane))
     free.sort(reverse=True)
     depth, content = free[0][0], [content[lane] for _, lane in free]
-    symbols, owner = np.full((depth, n), -1, np.int32), np.full((depth, n), -1, np.int32)
+    symbols, owner = np.full((depth, n), -1, np.int16), np.full((depth, n), -1, np.int32)
     for lane, numbers in enumerate(content):
         if numbers:
             joined = np.concatenate([texts[i] for i in numbers])
