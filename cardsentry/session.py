@@ -52,12 +52,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written tables and model bundles.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local run) is a fresh temporary folder chosen and registered.
+    This is the value of ``spark.checkpoint.dir`` itself, so a later session
+    with the same setting finds what an earlier one saved. Only a local run may
+    leave it unset; it then gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that driver and executors share")
         current = tempfile.mkdtemp(prefix="cardsentry-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
@@ -70,7 +73,8 @@ def scoped_dir(spark: SparkSession, *parts: str, source: str | None = None) -> s
     """
     base = work_dir(spark)
     if source is not None:
-        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+        place = source.rstrip("/") if ":/" in source else os.path.abspath(source)
+        tag = hashlib.sha1(place.encode()).hexdigest()[:12]
         base = f"{base}/cardsentry/{tag}"
     else:
         base = f"{base}/cardsentry"
@@ -85,7 +89,9 @@ def cut_lineage(df):
     """
     from pyspark import StorageLevel
 
-    work_dir(df.sparkSession)
+    folder = work_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     cut = held.checkpoint(eager=True)
     held.unpersist()

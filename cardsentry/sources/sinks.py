@@ -17,13 +17,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_is_empty(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` is absent or has no rows."""
-    if not path_exists(spark, path):
-        return True
-    try:
-        return spark.read.parquet(path).isEmpty()
-    except Exception:
-        return True
+    """True when the table at ``path`` is absent or has no rows; an unreadable table raises."""
+    return not path_exists(spark, path) or spark.read.parquet(path).isEmpty()
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.schemas import SOURCE_SCHEMAS
+from cardsentry.sources.sinks import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,13 +23,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def source_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
-    path = table_path(data_dir, name)
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, table_path(data_dir, name))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:

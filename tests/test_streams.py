@@ -1,3 +1,9 @@
+import json
+import os
+import random
+import shutil
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -5,7 +11,9 @@ from pyspark.sql import functions as F
 from cardsentry.operators import velocity
 from cardsentry.plans import messages, streams
 from cardsentry.plans.inputs import Inputs
+from cardsentry.schemas import TOPIC_FILE
 from cardsentry.streaming.scoring import validated
+from cardsentry.streaming.velocity_state import DAY_US, HOUR_US, History
 from tests.conftest import assert_same, duck, spark_pdf
 
 
@@ -75,9 +83,6 @@ def test_rollups_bounded_by_batch_totals(spark, sf01):
 
 
 def test_late_payment_leaves_minute_window_but_counts_in_hour_and_day(spark, tmp_path):
-    import json
-    from datetime import datetime
-
     # Made-up scored messages. Spark drops a row by the watermark reached two micro-batches
     # earlier, so a further batch separates the payment that advances time from the late one.
     def msg(pid, order_time):
@@ -89,11 +94,85 @@ def test_late_payment_leaves_minute_window_but_counts_in_hour_and_day(spark, tmp
             (0, 1, None, msg(2, "2025-01-15 10:11:00.000"), datetime(2025, 1, 15, 10, 15, 0)),
             (0, 2, None, msg(3, "2025-01-15 10:00:30.000"), datetime(2025, 1, 15, 10, 20, 0))]
     folder = str(tmp_path / "topic")
-    spark.createDataFrame(rows, "topic_partition int, topic_offset long, msg_key string, msg_value string, "
-                                "ingest_ts timestamp").write.parquet(f"{folder}/scored_messages.parquet")
+    write_in_arrival_order(spark, rows, f"{folder}/scored_messages.parquet")
     out = {(r.grain, r.window_start.strftime("%H:%M")): r.txn_cnt
-           for r in streams.merchant_rollup_stream(spark, folder).collect()}
+           for r in streams.merchant_rollup_stream(spark, folder, one_by_one(spark, folder, "scored_messages")).collect()}
     assert out == {("1m", "10:10"): 1, ("1m", "10:11"): 1, ("1h", "10:00"): 3, ("1d", "00:00"): 3}
+    again = {(r.grain, r.window_start.strftime("%H:%M")): r.txn_cnt
+             for r in streams.merchant_rollup_deduplicated(spark, folder, one_by_one(spark, folder, "scored_messages")).collect()}
+    assert again[("1h", "10:00")] == again[("1d", "00:00")] == 3
+
+
+def write_in_arrival_order(spark, rows, path):
+    """One file for each message, with rising modification times."""
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], TOPIC_FILE).coalesce(1).write.mode("append").parquet(path)
+        for name in os.listdir(path):
+            if os.path.getmtime(f"{path}/{name}") > 2e9 - 1e9:  # written just now
+                os.utime(f"{path}/{name}", (1e9 - 100 + i, 1e9 - 100 + i))
+
+
+def one_by_one(spark, folder, name):
+    return spark.readStream.schema(TOPIC_FILE).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{name}.parquet")
+
+
+def message(pid, order_time="2025-01-15 10:10:00.000", amount=5.0, **more):
+    """A made-up scored or raw payment message."""
+    return json.dumps({"id": pid, "order_id": pid, "order_time": order_time, "client_id": 1, "card_id": 1, "merchant_id": 7,
+                       "amount": amount, "use_chip": "Chip Transaction", "error": "-", "is_valid": 1, "is_fraud": 0,
+                       "is_severe_fraud": 0} | more)
+
+
+def test_deduplicated_rollup_keeps_first_values_and_all_messages_without_id(spark, tmp_path):
+    values = [message(1, amount=5.0), message(1, amount=9.0), message(None), message(None), message(2, amount=1.5)]
+    rows = [(0, i, None, v, datetime(2025, 1, 15, 11, i)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows[:1] + rows[2:], TOPIC_FILE).coalesce(1).write.parquet(f"{tmp_path}/scored_messages.parquet")
+    job = lambda: {r.grain: (r.txn_cnt, float(r.amount_sum)) for r in streams.merchant_rollup_deduplicated(spark, str(tmp_path)).collect()}
+    assert job() == {g: (4, 16.5) for g in ("1m", "1h", "1d")}
+    spark.createDataFrame(rows[1:2], TOPIC_FILE).write.mode("append").parquet(f"{tmp_path}/scored_messages.parquet")
+    assert job() == {g: (4, 16.5) for g in ("1m", "1h", "1d")}  # the new file holds a repeat
+    spark.createDataFrame([(0, 9, None, message(3), datetime(2025, 1, 15, 12))], TOPIC_FILE).write.mode("append").parquet(
+        f"{tmp_path}/scored_messages.parquet")
+    assert job() == {g: (5, 21.5) for g in ("1m", "1h", "1d")}
+
+
+def test_odd_messages_do_not_stop_a_stream(spark, sf001, tmp_path):
+    for table in ("cardholders", "cards", "merchants"):
+        shutil.copy(f"{sf001}/{table}.parquet", tmp_path)
+    card = spark.read.parquet(f"{sf001}/cards.parquet").join(
+        spark.read.parquet(f"{sf001}/cardholders.parquet").select(F.col("id").alias("client_id")), "client_id").first()
+    shop = spark.read.parquet(f"{sf001}/merchants.parquet").first()
+    known = {"client_id": card.client_id, "card_id": card.id, "merchant_id": shop.id}
+    values = [message(1, amount=1.5e8, **known), message(2, **known), message(None, **known)]
+    rows = [(0, i, None, v, datetime(2025, 1, 15, 11, i)) for i, v in enumerate(values)]
+    for table in ("scored_messages", "payment_messages"):
+        spark.createDataFrame(rows, TOPIC_FILE).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert [r.id for r in streams.payment_ledger_stream(spark, str(tmp_path)).collect()] == [2]
+    assert {r.id for r in streams.stream_client_velocity(spark, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_empty_topics_give_empty_tables(spark, sf001, tmp_path):
+    for table in ("cardholders", "cards", "merchants"):
+        shutil.copy(f"{sf001}/{table}.parquet", tmp_path)
+    for table in ("scored_messages", "payment_messages"):
+        spark.createDataFrame([], TOPIC_FILE).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (streams.payment_ledger_stream, streams.stream_client_velocity, streams.merchant_rollup_stream,
+                streams.merchant_rollup_deduplicated, streams.split_malformed_messages):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_velocity_history_equals_a_plain_search():
+    draw = random.Random(1)
+    history, seen = History(), {}
+    for _ in range(3000):
+        t, pid = draw.randrange(3 * DAY_US), draw.randrange(2500)
+        earlier = {i: v for i, v in seen.items() if i != pid and (v[0], i) < (t, pid)}
+        day = [v for v in earlier.values() if v[0] > t - DAY_US and v[1] is not None]
+        hour = [abs(v[1]) for v in day if v[0] > t - HOUR_US]
+        assert history.before(t, pid) == (max((v[0] for v in earlier.values()), default=None), len(day), sum(hour))
+        if pid not in seen:
+            seen[pid] = t, draw.choice([None, draw.randrange(-900, 900)])
+            history.add(t, pid, seen[pid][1])
 
 
 def test_restarted_streams_do_not_double_count(spark, sf001):
