@@ -68,14 +68,12 @@ def fit_isolation_forest(rows: DataFrame, features: list[str], trees: int = 100,
                          seed: int = SEED) -> DataFrame:
     """Fit the forest on ``rows``: one row per tree with its node arrays.
 
-    Each tree's sample is the ``sample_size`` rows with the smallest
-    ``md5(seed:tree:id)``. A Bernoulli pre-sample, sized from the row count,
-    keeps the per-tree draw from touching every row once per tree.
+    All trees draw from one pool: the rows with the smallest hash of seed and id,
+    four times as many as the trees take together (or all rows, if there are
+    fewer). Each tree's sample is the ``sample_size`` pool rows with the smallest
+    ``md5(seed:tree:id)``. Neither depends on how the rows are partitioned.
     """
-    n = rows.count()
-    pool = rows
-    if n > 4 * trees * sample_size:
-        pool = rows.sample(fraction=min(1.0, 4.0 * trees * sample_size / n), seed=seed)
+    pool = rows.select("id", *features).orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(4 * trees * sample_size)
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
     exploded = pool.select("id", *features, tree_ids)
     keyed = exploded.withColumn("_k", F.md5(F.concat(F.lit(f"{seed}:"), F.col("tree").cast("string"),

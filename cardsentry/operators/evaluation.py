@@ -152,7 +152,7 @@ def roc_auc(curve: DataFrame) -> DataFrame:
     agg = curve.groupBy("model_name").agg(F.sum(wins).alias("_w"), F.first("positives").alias("_p"),
                                           F.first("negatives").alias("_n"))
     return agg.select("model_name", F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                                           F.col("_w") / (F.col("_p") * F.col("_n")))
+                                           F.col("_w") / F.col("_p") / F.col("_n"))
                       .cast("double").alias("roc_auc"))
 
 

@@ -20,10 +20,10 @@ DEFAULT_RANGES = 512
 
 def score_ranges(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES,
                  rel_error: float = 1e-3) -> list[float]:
-    """Strictly increasing split points covering the whole real line."""
+    """Strictly increasing split points covering the whole real line; at least two ranges, as a bucketizer needs."""
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.approxQuantile(col, probs, rel_error) if ranges > 1 else []
-    inner = sorted({float(c) for c in cuts if c is not None})
+    inner = sorted({float(c) for c in cuts if c is not None}) or [0.0]
     return [float("-inf"), *inner, float("inf")]
 
 

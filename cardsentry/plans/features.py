@@ -9,6 +9,7 @@ from cardsentry.operators import encoders, enrich, features, velocity
 from cardsentry.plans.inputs import (LABELLED_PAYMENTS_SQL_CTE, TYPED_ALL_CARDS_SQL,
                                      TYPED_CARDHOLDERS_SQL, TYPED_LABELS_SQL, TYPED_PAYMENTS_SQL,
                                      Inputs)
+from cardsentry.plans.messages import MERCHANT_ATTRS
 
 
 def _velocity_input(src: Inputs) -> DataFrame:
@@ -99,9 +100,14 @@ def velocity_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployed_rows(src: Inputs) -> DataFrame:
-    """Training rows with client velocity attached, ready for the deployed feature builder."""
+    """Training rows with client velocity attached, ready for the deployed feature builder.
+
+    Category, state and zip come from the merchant table, where the scorer looks them up too.
+    """
     vel = velocity.client_velocity(_velocity_input(src))
-    return training_rows(src).join(vel.drop("client_id"), "id", "left")
+    merchants = src.merchants.select(F.col("id").alias("merchant_id"), *MERCHANT_ATTRS)
+    return (training_rows(src).drop(*MERCHANT_ATTRS).join(merchants, "merchant_id", "left")
+            .join(vel.drop("client_id"), "id", "left"))
 
 
 def deployed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

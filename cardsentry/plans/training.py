@@ -11,6 +11,8 @@ so encoders, early monitoring and thresholds never see test rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from cardsentry.plans.messages import CARD_ATTRS, CLIENT_ATTRS, MERCHANT_ATTRS
 from cardsentry.session import cut_lineage, scoped_dir
 from cardsentry.sources.sinks import path_exists, write_table
 
+LOG = logging.getLogger(__name__)
 MODEL_INPUTS = DEPLOYED_NUMERIC + [f"{c}_rate" for c in DEPLOYED_CATEGORICAL]
 NUMERIC_CONTEXT = features.CONTEXT_FEATURES
 TIER1_PRECISION = 0.99
@@ -31,7 +34,7 @@ TIER1_PARAMS = {"trees": 60, "depth": 5, "learning_rate": 0.1}
 TIER2_GRID = [{"trees": 40, "depth": 4, "learning_rate": 0.1},
               {"trees": 40, "depth": 6, "learning_rate": 0.1}]
 SEARCH_GRID = [{"depth": d, "trees": t, "learning_rate": lr}
-               for d in (3, 5) for t in (30,) for lr in (0.1, 0.3)]
+               for d in (3, 5) for t in (10, 20) for lr in (0.1, 0.3)]
 
 
 def three_way_split(labelled: DataFrame) -> DataFrame:
@@ -73,6 +76,10 @@ class ContextData:
         self.valid = sized(self.table.filter(F.col("split") == "validation"))
         self.test = self.table.filter(F.col("split") == "test")
 
+    def all_train(self) -> DataFrame:
+        """The whole 80%, for models that need no validation rows."""
+        return sized(self.table.filter(F.col("split") != "test"))
+
 
 def _boosted(data: ContextData, weight: str | None = "ratio", trees: int = 100, depth: int = 5,
              learning_rate: float = 0.1):
@@ -95,7 +102,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest(data: ContextData, trees: int = 100, depth: int = 8):
-    fit_rows = sampling.undersample(data.train)
+    fit_rows = sampling.undersample(data.all_train())
     return models.fit_forest(fit_rows, NUMERIC_CONTEXT, trees=trees, depth=depth)
 
 
@@ -106,9 +113,10 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logistic(data: ContextData):
-    p, q = _label_counts(data.train)
+    train = data.all_train()
+    p, q = _label_counts(train)
     n = p + q
-    return models.fit_logistic(data.train, NUMERIC_CONTEXT, positive_weight=n / (2 * p) if p else 1.0,
+    return models.fit_logistic(train, NUMERIC_CONTEXT, positive_weight=n / (2 * p) if p else 1.0,
                                negative_weight=n / (2 * q) if q else 1.0)
 
 
@@ -145,8 +153,8 @@ class DeployedData:
         self.encodings = cut_lineage(encoders.fit_category_rates(train, DEPLOYED_CATEGORICAL))
         self.prior = encoders.global_rate(self.encodings)
         folded = cut_lineage(sampling.assign_folds(train))
-        self.fit_rows = sized(sampling.undersample(
-            encoders.oof_category_rates(folded, DEPLOYED_CATEGORICAL).drop("fold")))
+        self.train = cut_lineage(encoders.oof_category_rates(folded, DEPLOYED_CATEGORICAL).drop("fold"))
+        self.fit_rows = sized(sampling.undersample(self.train))
         self.valid = sized(self.encode(table.filter(F.col("split") == "validation")))
         self.test = self.encode(table.filter(F.col("split") == "test"))
 
@@ -204,13 +212,14 @@ def train_tier1_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_output(reloaded, data, meta.threshold)
 
 
-def _grid(data: DeployedData, grid: list[dict], objective: str, target: float | None):
-    """Train every combination; return trial records (failed trials skipped) and models."""
+def _grid(data: DeployedData, rows: DataFrame, grid: list[dict], objective: str, target: float | None):
+    """Train every combination on ``rows``; return trial records (failed trials logged and skipped) and models."""
     trials, fitted = [], {}
     for i, params in enumerate(grid):
         try:
-            model = models.fit_gbt(data.fit_rows, MODEL_INPUTS, **params)
+            model = models.fit_gbt(rows, MODEL_INPUTS, **params)
         except Exception:
+            LOG.exception("trial %d with %s failed", i, params)
             continue
         curve = _curve(models.score(model, data.valid, MODEL_INPUTS))
         t, value = models.best_threshold(curve, objective, target)
@@ -223,7 +232,7 @@ def _grid(data: DeployedData, grid: list[dict], objective: str, target: float |
 
 def fit_tier2(spark: SparkSession, data_dir: str, data: DeployedData | None = None):
     data = data or DeployedData(Inputs(spark, data_dir))
-    _, fitted, best = _grid(data, TIER2_GRID, "f1", None)
+    _, fitted, best = _grid(data, data.fit_rows, TIER2_GRID, "f1", None)
     choice = best["trial"] if best else min(fitted)
     model = fitted[choice]
     threshold = _threshold(models.score(model, data.valid, MODEL_INPUTS), "precision_at_recall", TIER2_RECALL)
@@ -243,7 +252,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, objective: str = "
                           target: float | None = None) -> DataFrame:
     """Every grid combination trained and compared on validation rows; the best is saved."""
     data = DeployedData(Inputs(spark, data_dir))
-    trials, fitted, best = _grid(data, SEARCH_GRID, objective, target)
+    trials, fitted, best = _grid(data, sized(data.train), SEARCH_GRID, objective, target)
     if best is not None:
         _save(spark, data, fitted[best["trial"]], best["threshold"],
               _bundle_path(spark, data_dir, "search_best"), {k: best[k] for k in ("depth", "trees", "learning_rate")})

@@ -71,3 +71,16 @@ def test_cascade_boundaries(spark):
     severe, fraud = ev.cascade(df.p1, df.p2)
     got = [(r[0], r[1]) for r in df.select(severe, fraud).collect()]
     assert got == [(1, 1), (0, 1), (0, 0), (0, 0)]
+
+
+def test_curve_of_no_scores_is_empty(spark):
+    none = spark.createDataFrame([], "model_name string, payment_id long, score double, label int")
+    assert ev.pr_curve(none).count() == 0
+
+
+def test_auc_of_huge_classes_does_not_overflow(spark):
+    points = spark.createDataFrame([("m", 0.9, 4 * 10**9, 0, 4 * 10**9, 0, 4 * 10**9, 4 * 10**9),
+                                    ("m", 0.1, 4 * 10**9, 4 * 10**9, 0, 4 * 10**9, 4 * 10**9, 4 * 10**9)],
+                                   "model_name string, threshold double, tp long, fp long, tp_at long, fp_at long, "
+                                   "positives long, negatives long")
+    assert ev.roc_auc(points).first().roc_auc == 1.0

@@ -74,3 +74,26 @@ def test_search_marks_one_best_trial(spark, sf001):
     chosen = [r for r in out if r.chosen == 1]
     if chosen:
         assert chosen[0].objective_value == max(r.objective_value for r in out if r.objective_value is not None)
+
+
+def test_isolation_forest_ignores_partitions_at_any_size(spark):
+    for rows in (300, 3000):  # below and above the size of the shared pool
+        table = spark.range(rows).selectExpr("id", "cast(id % 50 as double) as a", "cast((id * 7) % 40 as double) as b")
+        forests = [[tuple(map(str, r)) for r in anomaly.fit_isolation_forest(table.repartition(n), ["a", "b"], trees=5, sample_size=64)
+                    .orderBy("tree").collect()] for n in (3, 7)]
+        assert forests[0] == forests[1]
+
+
+def test_forest_and_logistic_learn_from_all_train_rows(spark, sf001):
+    data = training.ContextData(training.Inputs(spark, sf001))
+    assert data.all_train().count() == data.train.count() + data.valid.count()
+    for job in (training.train_random_forest, training.train_logistic):
+        scores = [r.score for r in job(spark, sf001).collect()]
+        assert len(scores) == data.test.count() and all(0 <= s <= 1 for s in scores)
+
+
+def test_deployed_rows_read_merchants_where_the_scorer_does(spark, sf001):
+    src = training.Inputs(spark, sf001)
+    looked_up = {r.id: (r.mcc, r.merchant_state, r.zip) for r in src.merchants.collect()}
+    for r in training.deployed_rows(src).select("merchant_id", "mcc", "merchant_state", "zip").collect():
+        assert (r.mcc, r.merchant_state, r.zip) == looked_up.get(r.merchant_id, (None, None, None))
