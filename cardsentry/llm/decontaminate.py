@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.shared import raw_text, read_documents
+from cardsentry.llm.shared import WORD_BYTES, raw_text, read_documents
 
 #: Share of an item's words that must stay unedited, and the fewest words an item needs to be looked for.
 SIMILARITY, FEWEST = 0.8, 5
@@ -33,9 +33,6 @@ SAMPLED, REPEATS = 3, 32
 #: Words of a text handled at once, and windows embedded at once.
 BLOCK, WINDOWS = 1 << 16, 1 << 11
 
-#: ASCII letters in lower case, digits and the bytes of other characters stay; the rest separates words.
-WORD_BYTES = bytes(b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()

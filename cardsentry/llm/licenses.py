@@ -14,10 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.shared import rarity, raw_text, read_documents
-
-#: ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
-WORD_BYTES = bytes(b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
+from cardsentry.llm.shared import WORD_BYTES, rarity, raw_text, read_documents
 
 #: Phrases that count wherever their words stand side by side, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}

@@ -104,10 +104,11 @@ def plan_mix(sized: DataFrame, seed: int = 7) -> DataFrame:
         sums.setdefault(source, {})[block] = size
     sources = sorted(sums, key=lambda s: (s is None, s or ""))
     sizes = [sum(sums[s].values()) for s in sources]
-    shards = 1 + int(TOTAL * sum(sizes)) // SHARD_WORDS
     wanted = targets(sizes)
     rng = np.random.default_rng(seed)
     draws = [draw_blocks({b: n for b, n in sums[s].items() if n}, t, rng) for s, t in zip(sources, wanted)]
+    blocks = sum(len(d.blocks) for d in draws)
+    shards = max(1, min(blocks, 1 + int(TOTAL * sum(sizes)) // SHARD_WORDS))  # a block goes to one shard whole
     taken: dict[tuple[int, int], list[int]] = {}
     at = [0] * len(sources)
     for shard, quotas in enumerate(split_quotas(np.array([len(d.blocks) for d in draws], np.int64), shards, rng) if sources else []):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.shared import fold, rarity, raw_text, read_documents, settle
+from cardsentry.llm.shared import WORD_BYTES, fold, rarity, raw_text, read_documents, settle
 
 #: Labelled examples of each class that the classifier is fitted on, at most.
 EXAMPLES = 4_096
@@ -27,13 +27,10 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 #: Different example vectors that vote, and example vectors in a block.
 NEIGHBOURS, BLOCK = 15, 32
 
-#: ASCII letters and digits in lower case and the bytes of other characters stay; the rest separates words.
-LETTERS = bytes(b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-
 
 def stems(text: bytes | None) -> list[bytes]:
     """The stems of a text's different words; a word shorter than all of them is its own stem."""
-    words = set((text or b"").translate(LETTERS).split())
+    words = set((text or b"").translate(WORD_BYTES).split())
     return [w[:n] for n in STEM_BYTES for w in words if len(w) >= n or n == STEM_BYTES[0]]
 
 
