@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsentry.llm.shared import read_documents, settle
 
 #: Rows that rule costs and rejections are estimated on.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 500
 WINDOW = 8
 
 #: Each rule names the texts that it rejects. The columns are those of ``with_signals``.
@@ -72,9 +72,9 @@ def with_signals(docs: DataFrame) -> DataFrame:
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"))
 
 
-def rule_order(signals: DataFrame, rules: dict[str, str]) -> list[str]:
-    """The names of ``rules`` by rejections per second on the first rows of ``signals``."""
-    sample = settle(signals.limit(SAMPLE_ROWS), "rule-sample")
+def rule_order(docs: DataFrame, rules: dict[str, str]) -> list[str]:
+    """The names of ``rules`` by rejections per second on a few rows of ``docs``."""
+    sample = settle(with_signals(docs.select("doc_id", "text").limit(SAMPLE_ROWS)), "rule-sample")
     rows, worth = max(1, sample.count()), {}
     for name, rejects in rules.items():
         began = time.perf_counter()
@@ -92,7 +92,7 @@ def apply_rules(docs: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     rules = RULES if rules is None else rules
     signals = with_signals(docs)
     verdict = F.lit(True)
-    for name in reversed(rule_order(signals, rules)):
+    for name in reversed(rule_order(docs, rules)):
         verdict = F.when(F.expr(rules[name]), F.lit(False)).otherwise(verdict)
     base_failed = F.expr(" OR ".join(f"({RULES[name]})" for name in BASE_RULES))
     return signals.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
