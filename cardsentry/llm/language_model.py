@@ -92,7 +92,15 @@ class Vocabulary:
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    shared = (counts.where(F.length("word") <= SHARED_BYTES).orderBy(F.desc("n"), "word").limit(SHARED_WORDS)).toArrow()
+    # Words are taken by count: as many of the highest steps of a sixteenth power of two as fit.
+    short, step = counts.where(F.length("word") <= SHARED_BYTES), F.floor(16 * F.log2("n"))
+    left, least = SHARED_WORDS, 1 << 30
+    for r in sorted(short.groupBy(step.alias("step")).agg(F.count("*").alias("words")).collect(), key=lambda r: -r.step):
+        left -= r.words
+        if left < 0:
+            break
+        least = r.step
+    shared = short.where(step >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     by_ending = counts.groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("k")).agg(F.sum(F.col("n") + 1).alias("n"))
     return Vocabulary(shared.column("word").to_pylist(), shared.column("n").to_pylist(), {r.k: r.n for r in by_ending.collect()})
 
