@@ -193,9 +193,18 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` without those whose near-duplicate group has a smaller doc_id. Rows without an id stay."""
-    other = near_duplicates(docs, size, distance).where("component_id <> doc_id").select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(settle(other, "near-duplicates"), F.col("doc_id") == F.col("other_id"), "left_anti")
+    """One row of each near-duplicate group of ``docs``: the one with the smallest doc_id, null ids last.
+
+    Rows that share an id or have none are told apart by a number that is stored with each row.
+    """
+    numbered = settle(docs.withColumn("near_copy_row", F.monotonically_increasing_id()), "numbered")
+    ids = numbered.select("near_copy_row", F.col("doc_id").alias("own_id"))
+    groups = near_duplicates(numbered.select(F.col("near_copy_row").alias("doc_id"), "text"), size, distance)
+    members = settle(ids.join(groups, ids["near_copy_row"] == groups["doc_id"]).select("near_copy_row", "own_id", "component_id"), "members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", "near_copy_row")).alias("first"))
+    copies = members.select("near_copy_row").join(first.select("first.near_copy_row"), "near_copy_row", "left_anti")
+    return numbered.join(settle(copies, "near-duplicates"), "near_copy_row", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_every_stage_acts_and_clean_documents_stay(spark, tmp_path):
     assert left[1] == clean[1] and left[n + 1] == around[0] + around[1] and left[n + 2] == around[2] + around[3] and left[n + 4] is None
     mixed = run(spark, str(tmp_path))
     assert "mix_shard" in mixed.columns and {r.doc_id for r in mixed.collect()} <= kept[4]
+
+
+def test_texts_stored_twice_stay_once(spark, tmp_path):
+    draw = random.Random(2)
+    prose = [" ".join("".join(draw.choices("abdegiklmnorst", k=5)) for _ in range(60)) for _ in range(6)]
+    texts, ids = prose + [prose[0], prose[5], prose[5]], [0, 1, 2, 3, 4, None, 0, None, None]
+    documents(spark, texts, ids=ids, source=["a"] * len(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in docs.collect()) == sorted(prose)

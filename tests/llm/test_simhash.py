@@ -73,3 +73,11 @@ def test_null_ids_repeats_and_an_empty_table(spark):
     rows = sorted((str(r.doc_id), str(r.component_id)) for r in simhash.near_duplicates(docs).collect())
     assert rows == [("4", "4"), ("4", "4"), ("9", "9"), ("None", "9")]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    texts = ["a b c d", "a b c d", "e f g h", "e f g h", "i j k l", "i j k l", "i j k l", "m n o p"]
+    docs = documents(spark, texts, ids=[4, 4, None, None, None, 8, 7, None])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a b c d", 4), ("e f g h", None), ("i j k l", 7), ("m n o p", None)]
