@@ -67,6 +67,7 @@ def rarity(docs: DataFrame, vocabulary: set[bytes], split: Callable[[bytes | Non
             for text in batch.column(0):
                 for word in vocabulary.intersection(split(text.as_py())):
                     counts[word] += 1
+        counts = {word: k for word, k in counts.items() if k}
         yield pa.RecordBatch.from_arrays([pa.array([b"", *counts], pa.binary()), pa.array([n, *counts.values()], pa.int64())],
                                          names=["word", "n"])
 

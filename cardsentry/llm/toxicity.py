@@ -1,14 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the word stems that tell toxic from clean examples. The examples lie in an inverted
-index whose postings are cut into blocks; each block keeps the largest weight of every stem, so a query skips blocks
-that cannot hold a nearer example. Votes of the nearest examples count by cosine and are calibrated on the examples.
+Texts are TF-IDF vectors over all word stems of the examples; a stem weighs more the better it tells toxic from clean
+ones. The examples lie in an index that is cut into blocks. Common stems have a dense table with the largest weight of
+each block, so blocks that cannot hold a nearer example are skipped; rare stems have postings. Votes of the nearest
+examples count by cosine and are calibrated on the examples.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -20,12 +22,14 @@ from cardsentry.llm.shared import WORD_BYTES, fold, rarity, raw_text, read_docum
 
 #: Labelled examples of each class that the classifier is fitted on, at most.
 EXAMPLES = 4_096
-#: Stems kept, at most. Their presence must correlate with the label at least so much, and so many standard deviations.
-STEMS, CORRELATION, DEVIATIONS = 512, 0.1, 4.5
+#: The most common stems, which have a dense table; all others have postings.
+COMMON = 2_048
 #: A word's stems are its first so many bytes.
 STEM_BYTES = (4, 5, 6, 7, 8)
-#: Different example vectors that vote, and example vectors in a block.
-NEIGHBOURS, BLOCK = 15, 32
+#: Different example vectors that vote, example vectors in a block, and texts compared at once.
+NEIGHBOURS, BLOCK, TEXTS = 15, 128, 128
+#: Stems given as evidence.
+EVIDENCE = 16
 
 
 def stems(text: bytes | None) -> list[bytes]:
@@ -42,81 +46,124 @@ def choose_examples(labels: DataFrame) -> DataFrame:
     return settle(parts[0].union(parts[1]), "toxicity-examples")
 
 
-def telling_stems(examples: DataFrame, toxic: int, clean: int) -> list[bytes]:
-    """The stems whose presence in an example says most about its label."""
-    least = max(CORRELATION * (toxic + clean) ** 0.5, DEVIATIONS)
-    share = F.col("n") / (toxic + clean)
-    apart = (F.col("n1") / toxic - (F.col("n") - F.col("n1")) / clean) / F.sqrt(share * (1.0001 - share) * (1 / toxic + 1 / clean))
-    found = (examples.select("label", F.explode(F.map_keys("stems")).alias("stem")).groupBy("stem")
-             .agg(F.count("*").alias("n"), F.sum("label").alias("n1"))
-             .select("stem", F.abs(apart).alias("apart")).where(F.col("apart") >= least)
-             .orderBy(F.desc("apart"), "stem").limit(STEMS))
-    return [bytes(r.stem) for r in found.collect()]
+def telling(n: np.ndarray, n1: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """How much stems say about the label: the squared standard deviations between their shares among toxic and clean
+    examples. ``n`` and ``n1`` count the examples and the toxic examples that have a stem. No stem gets zero."""
+    share = n / (toxic + clean)
+    apart = (n1 / toxic - (n - n1) / clean) / np.sqrt(share * (1.0001 - share) * (1 / toxic + 1 / clean))
+    return (0.1 + np.abs(apart)) ** 2
+
+
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``count`` of them, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def in_order(counts: dict[int, int]) -> np.ndarray:
+    """Rows of a key and its count, by key."""
+    pairs = np.fromiter(chain.from_iterable(counts.items()), np.int64, 2 * len(counts)).reshape(-1, 2)
+    return pairs[np.argsort(pairs[:, 0])]
 
 
 class Neighbours:
-    """A block-max inverted index over distinct example vectors with the votes of the examples that share them."""
+    """A block-max index over distinct example vectors with the votes of the examples that share them."""
 
-    def __init__(self, known: list[bytes], idf: dict[bytes, float], rows: list, toxic: float, clean: float):
+    def __init__(self, known: list[bytes], worth: dict[bytes, float], rows: Iterable, toxic: float, clean: float):
         """``rows``: (id, label, {stem: count}); ``toxic`` and ``clean``: what one example of each class stands for."""
-        self.at = {s: i for i, s in enumerate(known)}
-        self.idf = np.array([idf[s] for s in known])
-        votes: dict[tuple, list] = {}
+        number = {s: i for i, s in enumerate(known)}
+        votes: dict[bytes, list] = {}
         for example, label, counts in rows:
-            key = tuple(sorted((self.at[s], n) for s, n in counts.items() if s in self.at))
+            key = in_order({number[s]: n for s, n in counts.items() if s in number}).astype(np.int32).tobytes()
             vote = votes.setdefault(key, [0.0, 0.0, example])
             vote[label] += toxic if label else clean
             vote[2] = min(vote[2], example)
-        none = votes.pop((), [clean, 0.0, None])
+        none = votes.pop(b"", [clean, 0.0, None])
         #: The score of a text without any known stem.
         self.otherwise = (none[1] + 0.5 * toxic * bool(none[1])) / (none[0] + none[1] + toxic)
-        keys = sorted(votes)
-        self.votes = np.array([votes[k][:2] for k in keys]).reshape(-1, 2)
-        self.examples = np.array([votes[k][2] for k in keys], np.int64)
-        blocks = max(1, -(-len(keys) // BLOCK))
-        self.weights = np.zeros((len(known), blocks * BLOCK), np.float32)
-        for column, key in enumerate(keys):
-            at, weight = self.vector(key)
-            self.weights[at, column] = weight
-        self.highest = self.weights.reshape(len(known), blocks, BLOCK).max(2)
+        vectors = [np.frombuffer(k, np.int32).reshape(-1, 2) for k in votes]
+        seen = np.zeros(len(known), np.int64)
+        for vector in vectors:
+            seen[vector[:, 0]] += 1
+        order = np.argsort(-seen, kind="stable")
+        rank = np.argsort(order)
+        self.at = {known[i]: k for k, i in enumerate(order.tolist())}
+        self.names = list(self.at)
+        self.worth = np.array([worth[s] for s in self.names])
+        vectors = [self.vector(np.column_stack([rank[v[:, 0]], v[:, 1]])) for v in vectors]
+        # Examples with the same strongest stem lie side by side, which keeps the bounds of blocks low.
+        held = sorted(zip(vectors, votes.values()), key=lambda x: (x[0][0][x[0][1].argmax()], x[1][2]))
+        vectors, votes = [v for v, _ in held], [v for _, v in held]
+        self.votes = np.array([v[:2] for v in votes]).reshape(-1, 2)
+        self.examples = np.array([v[2] for v in votes], np.int64)
+        blocks, common = max(1, -(-len(vectors) // BLOCK)), min(COMMON, len(known))
+        self.weights = np.zeros((common, blocks * BLOCK), np.float32)
+        stem, column, value = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        for i, (at, weight) in enumerate(vectors):
+            rare = at >= common
+            self.weights[at[~rare], i] = weight[~rare]
+            stem.append(at[rare] - common)
+            column.append(np.full(rare.sum(), i, np.int32))
+            value.append(weight[rare].astype(np.float32))
+        stem = np.concatenate(stem)
+        order = np.argsort(stem, kind="stable")
+        self.first = np.searchsorted(stem[order], np.arange(len(known) - common + 1))
+        self.column, self.value = np.concatenate(column)[order], np.concatenate(value)[order]
+        self.highest = self.weights.reshape(common, blocks, BLOCK).max(2)
         self.slope, self.shift = 1.0, 0.0
-        self._calibrate(keys)
+        self._calibrate(vectors)
 
-    def vector(self, counts: tuple) -> tuple[np.ndarray, np.ndarray]:
-        at, n = np.array(counts, np.int64).T
-        weight = (1 + np.log(n)) * self.idf[at]
+    def vector(self, counts) -> tuple[np.ndarray, np.ndarray]:
+        """Stem numbers and weights of (stem number, count) pairs."""
+        at, n = np.asarray(counts, np.int64).T
+        weight = (1 + np.log(n)) * self.worth[at]
         return at, weight / np.sqrt(weight @ weight)
 
-    def nearest(self, at: np.ndarray, weight: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns with the highest cosines, exactly, and the cosines; ties go to the smaller column."""
-        bounds = weight @ self.highest[at]
-        best, cosine = np.empty(0, np.int64), np.empty(0)
-        order = np.argsort(-bounds, kind="stable")
-        for i in range(0, len(order), 4):
-            part = order[i:i + 4]
-            if bounds[part[0]] <= 0 or len(best) == NEIGHBOURS and bounds[part[0]] < cosine[-1] - 1e-6:
-                break
-            columns = (part[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            found = weight @ self.weights[np.ix_(at, columns)]
-            use = (found > 0) & (columns != without)
-            best, cosine = np.append(best, columns[use]), np.append(cosine, found[use])
-            top = np.lexsort((best, -cosine))[:NEIGHBOURS]
-            best, cosine = best[top], cosine[top]
-        return best, cosine
+        return self.nearest_of([(at, weight)])[0]
+
+    def nearest_of(self, vectors: list, without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for each of ``vectors``; ``without`` names a column that each must not find."""
+        n, (common, columns) = len(vectors), self.weights.shape
+        dense, cosine = np.zeros((n, common), np.float32), np.zeros((n, columns), np.float32)
+        for i, (at, weight) in enumerate(vectors):
+            rare = at >= common
+            dense[i, at[~rare]] = weight[~rare]
+            first, last = self.first[at[rare] - common], self.first[at[rare] - common + 1]
+            postings = ranges(first, last - first)
+            cosine[i] = np.bincount(self.column[postings], self.value[postings] * np.repeat(weight[rare], last - first), columns)
+        if without is not None:
+            cosine[np.arange(n), without] = -2
+        bounds = dense @ self.highest + cosine.reshape(n, -1, BLOCK).max(2)
+        top, compared = np.zeros((n, NEIGHBOURS), np.float32), np.zeros(bounds.shape, bool)
+        for block in np.argsort(-bounds.max(0), kind="stable"):
+            near = np.flatnonzero(bounds[:, block] > np.maximum(top.min(1) - 1e-5, 0))
+            if len(near):
+                part = slice(block * BLOCK, (block + 1) * BLOCK)
+                found = dense[near] @ self.weights[:, part] + cosine[near, part]
+                cosine[near, part], compared[near, block] = found, True
+                top[near] = np.partition(np.hstack([top[near], found]), BLOCK, axis=1)[:, BLOCK:]
+        out = []
+        for row, least, done in zip(cosine, top.min(1), np.repeat(compared, BLOCK, axis=1)):
+            best = np.flatnonzero(done & (row > 0) & (row >= least - 1e-5))
+            close = np.round(row[best].astype(float), 6)
+            order = np.lexsort((best, -close))[:NEIGHBOURS]
+            out.append((best[order], close[order]))
+        return out
 
     def vote(self, best: np.ndarray, cosine: np.ndarray, votes: np.ndarray | None = None) -> float:
         """The log odds of toxic among the votes, each weighted by its cosine cubed."""
         clean, toxic = (cosine ** 3) @ (self.votes[best] if votes is None else votes)
         return float(np.log((toxic + 0.5) / (clean + 0.5)))
 
-    def _calibrate(self, keys: list[tuple]) -> None:
+    def _calibrate(self, vectors: list) -> None:
         """Fit a slope and a shift to the votes that each vector's examples get from the others."""
-        if not keys:
+        if not vectors:
             return
         odds = []
-        for column, key in enumerate(keys):
-            best, cosine = self.nearest(*self.vector(key), without=column)
-            odds.append(self.vote(best, cosine) if len(best) else 0.0)
+        for i in range(0, len(vectors), TEXTS):
+            part = vectors[i:i + TEXTS]
+            odds += [self.vote(best, cosine) if len(best) else 0.0 for best, cosine in self.nearest_of(part, np.arange(i, i + len(part)))]
         x, (clean, toxic) = np.array(odds), self.votes.T
         n, y = clean + toxic, toxic / (clean + toxic)
         ridge = 0.01 * n.sum()
@@ -127,18 +174,24 @@ class Neighbours:
                                    [(n * (p - y)) @ x + ridge * (self.slope - 1), (n * (p - y)).sum() + 1e-3 * n.sum() * self.shift])
             self.slope, self.shift = max(0.05, self.slope - step[0]), self.shift - step[1]
 
-    def score(self, text: bytes | None) -> tuple[float, list[int], str]:
-        """The score of a text, the ids of the examples nearest to it and the stems they were found by."""
-        found = stems(text)
-        if self.at.keys().isdisjoint(found):
-            return self.otherwise, [], ""
-        counts = Counter(s for s in found if s in self.at)
-        at, weight = self.vector(tuple(sorted((self.at[s], n) for s, n in counts.items())))
-        best, cosine = self.nearest(at, weight)
-        if not len(best):
-            return self.otherwise, [], ""
-        odds = np.clip(self.slope * self.vote(best, cosine) + self.shift, -30, 30)
-        return float(1 / (1 + np.exp(-odds))), self.examples[best[:3]].tolist(), b" ".join(sorted(counts)).decode("utf-8", "ignore")
+    def scores(self, texts: Iterable[bytes | None]) -> Iterator[tuple[float, list[int], str]]:
+        """The score of each text, the ids of the examples nearest to it and the known stems that weigh most in it."""
+        texts = iter(texts)
+        while part := list(islice(texts, TEXTS)):
+            counts = [Counter(map(self.at.get, stems(t))) for t in part]
+            for c in counts:
+                c.pop(None, None)
+            some = [i for i, c in enumerate(counts) if c]
+            vectors = [self.vector(in_order(counts[i])) for i in some]
+            found = dict(zip(some, zip(vectors, self.nearest_of(vectors)))) if some else {}
+            for i in range(len(part)):
+                (at, weight), (best, cosine) = found.get(i, ((None, None), ((), ())))
+                if not len(best):
+                    yield self.otherwise, [], ""
+                    continue
+                odds = np.clip(self.slope * self.vote(best, cosine) + self.shift, -30, 30)
+                why = sorted(self.names[k] for k in at[np.argsort(-weight, kind="stable")[:EVIDENCE]])
+                yield float(1 / (1 + np.exp(-odds))), self.examples[best[:3]].tolist(), b" ".join(why).decode("utf-8", "ignore")
 
 
 def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
@@ -151,26 +204,34 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counted, pa.map_(pa.binary(), pa.int32()))],
                                              names=["doc_id", "label", "stems"])
 
-    examples = settle(docs.join(chosen, docs["doc_id"] == chosen["example_id"])
-                      .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"),
-                              raw_text().alias("text"))
-                      .mapInArrow(count, "doc_id long, label int, stems map<binary,int>"), "toxicity-stems")
-    sampled = {r.label: r.n for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(sampled) < 2:
+    examples = (docs.join(chosen, docs["doc_id"] == chosen["example_id"])
+                .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"), raw_text().alias("text"))
+                .mapInArrow(count, "doc_id long, label int, stems map<binary,int>")).toArrow()
+    label = examples["label"].to_numpy()
+    toxic, clean = int(label.sum()), int((label == 0).sum())
+    if not toxic or not clean:
         return None
-    known = telling_stems(examples, sampled[1], sampled[0])
+    n, n1 = Counter(), Counter()
+    for mark, counts in zip(label.tolist(), examples["stems"]):
+        found = counts.values.field(0).to_pylist()
+        n.update(found)
+        if mark:
+            n1.update(found)
+    known = sorted(n)
     idf = rarity(docs, set(known), stems)
+    weight = telling(np.array([n[s] for s in known]), np.array([n1[s] for s in known]), toxic, clean)
     all_rows = {r.toxic: r.n for r in labels.where("toxic in (0, 1)").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    kept = examples.select("doc_id", "label", F.map_filter("stems", lambda s, n: s.isin(known) if known else F.lit(False)).alias("stems"))
-    rows = [(r.doc_id, r.label, {bytes(s): n for s, n in r.stems.items()}) for r in kept.collect()]
-    return Neighbours(known, idf, rows, max(1.0, all_rows[1] / sampled[1]), max(1.0, all_rows[0] / sampled[0]))
+    rows = ((i, mark, dict(zip(counts.values.field(0).to_pylist(), counts.values.field(1).to_pylist())))
+            for i, mark, counts in zip(examples["doc_id"].to_pylist(), label.tolist(), examples["stems"]))
+    return Neighbours(known, {s: idf[s] * w for s, w in zip(known, weight.tolist())}, rows, max(1.0, all_rows[1] / toxic),
+                      max(1.0, all_rows[0] / clean))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, held_out, score (0 to 1), predicted (score of 0.5 or more), nearest (example ids) and
-    evidence (the stems they share with the text).
+    evidence (the known stems that weigh most in the text).
 
-    Labels of rows whose id hash falls in fold 0 of 5 are never learned from. Texts without a telling stem, null and
+    Labels of rows whose id hash falls in fold 0 of 5 are never learned from. Texts without a known stem, null and
     empty ones too, get the share of toxic examples among those without one. Without examples of both classes every
     score is 0. Repeated rows and null ids each give a row; other columns are ignored.
     """
@@ -180,7 +241,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         neighbours = shared.value
         for batch in batches:
-            found = [neighbours.score(t.as_py()) if neighbours else (0.0, [], "") for t in batch.column(2)]
+            found = list(neighbours.scores(t.as_py() for t in batch.column(2))) if neighbours else [(0.0, [], "")] * batch.num_rows
             scores, near, why = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores, pa.float64()),
@@ -197,7 +258,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def clean(text: pd.Series) -> pd.Series:
-        return pd.Series([not shared.value or shared.value.score(t)[0] < 0.5 for t in text], dtype=bool)
+        return pd.Series([s < 0.5 for s, _, _ in shared.value.scores(text)] if shared.value else [True] * len(text), dtype=bool)
 
     return docs.where(clean(raw_text()))
 

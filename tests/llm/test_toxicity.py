@@ -48,6 +48,17 @@ def test_blocks_skip_no_near_example():
         assert np.allclose(cosine, np.sort(weight @ index.weights[at])[::-1][:toxicity.NEIGHBOURS], atol=1e-5)
 
 
+def test_an_insult_of_few_examples_counts(spark):
+    texts, marks = made_up(3200, 5)
+    draw = random.Random(6)
+    for i in range(0, 3200, 320):  # made-up insult of a source with one in 80 of the toxic examples
+        texts[i] = " ".join(["".join(draw.choices("uvwxyz", k=6)) for _ in range(30)] + ["ggfoul"])
+    others = [" ".join(["".join(draw.choices("uvwxyz", k=6)) for _ in range(30)] + w) for w in ([["ggfoul"]] * 20 + [[]] * 20)]
+    rows = {r.doc_id: r for r in score_toxicity(documents(spark, texts + others), labels_of(spark, marks)).collect()}
+    assert [rows[len(texts) + i].predicted for i in range(40)] == [1] * 20 + [0] * 20
+    assert all(rows[len(texts) + i].nearest and "ggfoul" in rows[len(texts) + i].evidence for i in range(20))
+
+
 def test_no_labels_null_ids_and_empty_tables(spark):
     docs = documents(spark, ["a b", None, None], ids=[1, None, None])
     none = labels_of(spark, [0]).limit(0)
