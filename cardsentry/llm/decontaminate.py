@@ -6,11 +6,13 @@ into step, so their embeddings agree in most coordinates. Items and windows that
 one of many repetitions are compared exactly by edit distance over words.
 
 A window can only match if it still has most of the item's telling words; other windows are not embedded. Items come
-in blocks of bounded size, each of which is held against all documents.
+in blocks of bounded size, each of which is held against all documents. Characters of scripts without spaces count as
+words. Items of very few words must stand in a text without any edit.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.shared import WORD_BYTES, raw_text, read_documents
 
-#: Share of an item's words that must stay unedited, and the fewest words an item needs to be looked for.
+#: Share of an item's words that must stay unedited, and the fewest words of an item that may be edited.
 SIMILARITY, FEWEST = 0.8, 5
 #: Items that one pass over the documents looks for, about.
 ITEMS = 2_048
@@ -34,8 +36,19 @@ SAMPLED, REPEATS = 3, 32
 BLOCK, WINDOWS = 1 << 16, 1 << 11
 
 
+#: UTF-8 of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters, which no spaces separate.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbf].|\xe1(?:[\x80\x81\x9e\x9f].|\x82[\x80-\x9f])|\xe3(?:\x80[\x85-\x87]|[\x81-\x83\x87\x90-\xbf].)|[\xe4-\xe9]..|"
+                      rb"\xef(?:[\xa4-\xab].|\xbd[\xa6-\xbf]|\xbe[\x80-\x9f])|\xf0[\xa0-\xbf]..", re.DOTALL)
+#: UTF-8 of the punctuation that goes with them.
+MARKS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0\xbb-\xbf]|\xef\xbd[\x80\x9b-\xa5]")
+
+
 def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(WORD_BYTES).split()
+    """The words of a text in lower case, and each character of scripts without spaces."""
+    text = (text or b"").translate(WORD_BYTES)
+    if not text.isascii():
+        text = UNSPACED.sub(rb" \g<0> ", MARKS.sub(b" ", text))
+    return text.split()
 
 
 def edits_allowed(length: int) -> int:
@@ -84,8 +97,14 @@ class Items:
     """A block of benchmark items with what finds them: word numbers, telling words and signatures."""
 
     def __init__(self, rows: list[tuple[int, bytes]]):
-        rows = sorted((item, words) for item, words in ((i, words_of(t)) for i, t in rows) if len(words) >= FEWEST)
-        self.ids = [item for item, _ in rows]
+        rows = sorted((item, words) for item, words in ((i, words_of(t)) for i, t in rows) if words)
+        short, rows = [r for r in rows if len(r[1]) < FEWEST], [r for r in rows if len(r[1]) >= FEWEST]
+        self.ids, self.sizes = [item for item, _ in rows + short], [len(words) for _, words in rows + short]
+        #: Items that must match exactly, by their first word.
+        self.short: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+        for k, (_, words) in enumerate(short, len(rows)):
+            self.short.setdefault(words[0], []).append((k, words))
+        self.words = []
         if not rows:
             return
         shared = Counter(w for _, words in rows for w in set(words))
@@ -145,10 +164,17 @@ class Items:
     def search(self, texts: list[bytes | None]) -> list[tuple[int, int, int, int]]:
         """(text, item, edits, first word) of the best match of every text and item."""
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        overlap = 2 * int(self.widths[-1])
+        overlap = 2 * int(self.widths[-1]) if self.words else 0
         held, size = [], 0
         for i, text in enumerate(texts):
             words = words_of(text)
+            if not self.short.keys().isdisjoint(words):
+                for at, word in enumerate(words):
+                    for k, item in self.short.get(word, ()):
+                        if words[at:at + len(item)] == item:
+                            best.setdefault((i, k), (0, at))
+            if not self.words:
+                continue
             for base in range(0, len(words), BLOCK):
                 part = words[base:base + BLOCK + overlap]
                 held.append((i, base, np.fromiter(map(self.numbers.get, part, repeat(0)), np.int64, len(part))))
@@ -200,7 +226,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, edits (over words), similarity and first_word (about where the passage starts) for each row of
     ``docs`` and item of ``benchmark`` whose words the text has with at most a fifth of them edited.
 
-    Null and empty texts and items of fewer than ``FEWEST`` words match nothing. Repeated rows are searched each; other
+    Items of fewer than ``FEWEST`` words match without edits only. Null and empty texts and items match nothing. Repeated rows are searched each; other
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
@@ -213,7 +239,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 found = known.search(batch.column(1).to_pylist()) if known.ids else []
                 ids = batch.column(0).to_pylist()
                 columns = ([ids[t] for t, _, _, _ in found], [known.ids[i] for _, i, _, _ in found], [e for _, _, e, _ in found],
-                           [1 - e / len(known.words[i]) for _, i, e, _ in found], [w for _, _, _, w in found])
+                           [1 - e / known.sizes[i] for _, i, e, _ in found], [w for _, _, _, w in found])
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                                  names=["doc_id", "item_id", "edits", "similarity", "first_word"])

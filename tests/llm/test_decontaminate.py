@@ -61,3 +61,12 @@ def test_clean_rows_stay_and_odd_tables_work(spark):
     assert sorted(str(r.doc_id) for r in drop_contaminated(docs, items).collect()) == ["1", "3", "None"]
     assert find_passages(docs, items.limit(0)).count() == 0 and find_passages(docs.limit(0), items).count() == 0
     assert FEWEST == 5
+
+
+def test_scripts_without_spaces_and_short_items(spark):
+    items = ["太阳系中最大的行星是哪一颗？它有多少颗卫星？", "日本で一番高い山は何ですか", "ประเทศไทยมีกี่จังหวัด", "Who wrote Hamlet?", "最高峰"]
+    texts = [f"前文，{items[0]}后文", f"問い：{items[1].replace('高', '長')}。", f"ถาม {items[2]} ตอบ", "So: who wrote 'Hamlet'? He did.", "世界最高峰在哪里",
+             "Who never wrote Hamlet?", "太阳很大，行星很多", "最高的山峰"]
+    rows = find_passages(documents(spark, texts), table(spark, items)).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(0, 0, 0), (1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0)]
+    assert sorted(r.doc_id for r in drop_contaminated(documents(spark, texts), table(spark, items[3:])).collect()) == [0, 1, 2, 5, 6, 7]
