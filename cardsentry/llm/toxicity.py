@@ -89,7 +89,8 @@ class Neighbours:
         self.at = {known[i]: k for k, i in enumerate(order.tolist())}
         self.names = list(self.at)
         self.worth = np.array([worth[s] for s in self.names])
-        vectors = [self.vector(np.column_stack([rank[v[:, 0]], v[:, 1]])) for v in vectors]
+        vectors = [(at.astype(np.int32), weight.astype(np.float32)) for at, weight in
+                   (self.vector(np.column_stack([rank[v[:, 0]], v[:, 1]])) for v in vectors)]
         # Examples with the same strongest stem lie side by side, which keeps the bounds of blocks low.
         held = sorted(zip(vectors, votes.values()), key=lambda x: (x[0][0][x[0][1].argmax()], x[1][2]))
         vectors, votes = [v for v, _ in held], [v for _, v in held]
@@ -97,7 +98,7 @@ class Neighbours:
         self.examples = np.array([v[2] for v in votes], np.int64)
         blocks, common = max(1, -(-len(vectors) // BLOCK)), min(COMMON, len(known))
         self.weights = np.zeros((common, blocks * BLOCK), np.float32)
-        stem, column, value = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        stem, column, value = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
         for i, (at, weight) in enumerate(vectors):
             rare = at >= common
             self.weights[at[~rare], i] = weight[~rare]
@@ -220,6 +221,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
     known = sorted(n)
     idf = rarity(docs, set(known), stems)
     weight = telling(np.array([n[s] for s in known]), np.array([n1[s] for s in known]), toxic, clean)
+    del n, n1
     all_rows = {r.toxic: r.n for r in labels.where("toxic in (0, 1)").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     rows = ((i, mark, dict(zip(counts.values.field(0).to_pylist(), counts.values.field(1).to_pylist())))
             for i, mark, counts in zip(examples["doc_id"].to_pylist(), label.tolist(), examples["stems"]))
