@@ -23,15 +23,17 @@ from cardsentry.llm.shared import chunks, raw_text, read_documents, settle
 from cardsentry.llm.token_counts import PRETOKENS, byte_letters
 
 #: Bytes of text that are walked together.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 3 << 20
 #: Pairs of token ids whose counts every task holds, at most; counts of the others are joined.
 COMMON_PAIRS = 1 << 20
-#: Digits of a token id, at most, and one place for the sign that follows it.
+#: Digits of a token id, at most.
 PLACES = 6
+#: Tokens that are written as text at once.
+WRITTEN = 1 << 18
 
 
 class Tokenizers:
-    """Token ids of texts under a byte-level BPE file (A) and a sentence piece model (B), and the bytes of each token."""
+    """Token ids of texts under a byte-level BPE file (A) and a sentence piece model (B), and the length of each token."""
 
     def __init__(self, byte_level: str, pieces: str):
         with open(byte_level, encoding="utf-8") as f:
@@ -41,23 +43,20 @@ class Tokenizers:
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.a = tiktoken.Encoding("byte-level", pat_str=PRETOKENS.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.bytes_a = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self.bytes_a[i] = token
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.length_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.length_a[list(ranks.values())] = [*map(len, ranks)]
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self.length_a, self.length_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.bytes_a, self.bytes_b))
+        self.length_b = np.fromiter(map(len, self.bytes_b), np.int64, len(names))
 
     def encode(self, texts: list[str]) -> tuple[list, list]:
-        """The ids of each text under A and B; none under either where one of them does not give back a space and the text."""
-        spaced = [" " + t for t in texts]
-        a = [self.a.encode_ordinary(t) if t != " " else [] for t in spaced]
-        b = self.b.encode(texts, num_threads=1) if texts else []
-        for i, text in enumerate(spaced):
-            plain = text.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a[i])) != plain or b"".join(map(self.bytes_b.__getitem__, b[i])) != plain:
-                a[i], b[i] = [], []
-        return a, b
+        """The ids of each text under A and B; none under either where B does not give back a space and the text."""
+        none, found = np.empty(0, np.int32), []
+        for text in texts:
+            a, b, spaced = self.a.encode_ordinary(" " + text) if text else [], self.b.encode(text), (" " + text).encode()
+            same = b"".join(map(self.bytes_b.__getitem__, b)) == spaced  # A gives back every text
+            found.append((np.array(a, np.int32), np.array(b, np.int32)) if same else (none, none))
+        return [a for a, _ in found], [b for _, b in found]
 
 
 @cache
@@ -90,49 +89,46 @@ def walk(ends_a: np.ndarray, ends_b: np.ndarray, sizes_a: np.ndarray, sizes_b: n
     return links_a[:n], links_b[:n], cuts[:n]
 
 
-def groups_text(ids: np.ndarray, group: np.ndarray, side: np.ndarray, text: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Token ids as a1,a2|b1;a3|b2,b3 for all texts in one string, and the length of each token's part.
-
-    Tokens come by text, group and side; ``;`` parts groups, ``|`` the two sides, and nothing follows a text's last token.
-    """
-    same_text, same_group = text[1:] == text[:-1], group[1:] == group[:-1]
-    sign = np.where(same_text, np.where(same_group, np.where(side[1:] == side[:-1], 44, 124), 59), 0)
-    places = 10 ** np.arange(PLACES - 1, -1, -1)
-    digits = ids[:, None] // places
-    shown = digits > 0
-    shown[:, -1] = True
-    signs = np.append(sign, 0)[:, None]
-    letters = np.hstack([(digits % 10 + 48).astype(np.uint8), signs.astype(np.uint8)])
-    shown = np.hstack([shown, signs > 0])
-    return letters[shown].tobytes(), shown.sum(1)
+def groups_text(ids: np.ndarray, signs: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Token ids in decimal, each followed by its sign unless that is 0, and the length of each token's part."""
+    places, parts, widths = 10 ** np.arange(PLACES - 1, -1, -1, dtype=np.int32), [], []
+    for i in range(0, len(ids), WRITTEN):
+        digits, sign = ids[i:i + WRITTEN, None] // places, signs[i:i + WRITTEN, None]
+        shown = np.hstack([digits > 0, sign > 0])
+        shown[:, -2] = True
+        parts.append(np.hstack([(digits % 10 + 48).astype(np.uint8), sign])[shown].tobytes())
+        widths.append(shown.sum(1, dtype=np.int32))
+    return b"".join(parts), np.concatenate([np.empty(0, np.int32), *widths])
 
 
 def _align(tokenizers: Tokenizers, texts: list[str]) -> tuple:
     """Per text: numbers of tokens, groups and links, the groups as text, and its different id pairs with how often each is linked."""
-    a, b = tokenizers.encode(texts)
-    n = len(texts)
-    sizes_a, sizes_b = (np.fromiter(map(len, x), np.int64, n) for x in (a, b))
-    ids_a, ids_b = (np.fromiter((i for t in x for i in t), np.int64, s.sum()) for x, s in ((a, sizes_a), (b, sizes_b)))
-    text_a, text_b = np.repeat(np.arange(n), sizes_a), np.repeat(np.arange(n), sizes_b)
+    n, found = len(texts), tokenizers.encode(texts)
+    sizes_a, sizes_b = (np.fromiter(map(len, side), np.int64, n) for side in found)
+    ids_a, ids_b = (np.concatenate(side) for side in found)
+    text_a, text_b = (np.repeat(np.arange(n, dtype=np.int32), sizes) for sizes in (sizes_a, sizes_b))
 
     def ends(ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         total = np.append(0, np.cumsum(lengths[ids]))
-        return total[1:] - np.repeat(total[np.cumsum(sizes) - sizes], sizes)
-
-    ends_a, ends_b = ends(ids_a, tokenizers.length_a, sizes_a), ends(ids_b, tokenizers.length_b, sizes_b)
-    links_a, links_b, cuts = walk(ends_a, ends_b, sizes_a, sizes_b)
-    # A token's group is the number of cuts before it, over all texts.
-    cut_a, cut_b = np.zeros(len(ids_a) + 1, np.int64), np.zeros(len(ids_b) + 1, np.int64)
-    cut_a[links_a[cuts] + 1] = cut_b[links_b[cuts] + 1] = 1
-    group_a, group_b = np.cumsum(cut_a)[:-1], np.cumsum(cut_b)[:-1]
-    groups = np.bincount(text_a[links_a[cuts]], minlength=n)
-    links = np.bincount(text_a[links_a], minlength=n)
-    group, side = np.concatenate([group_a, group_b]), np.repeat([0, 1], [len(ids_a), len(ids_b)])
-    order = np.argsort(group * 2 + side, kind="stable")
-    text = np.concatenate([text_a, text_b])[order]
-    letters, widths = groups_text(np.concatenate([ids_a, ids_b])[order], group[order], side[order], text) if len(text) else (b"", np.zeros(0, int))
-    stops = np.append(0, np.cumsum(np.bincount(text, widths, n).astype(np.int64)))
-    pairs = np.sort((text_a[links_a] << 40) | (ids_a[links_a] << 20) | ids_b[links_b])
+        return (total[1:] - np.repeat(total[np.cumsum(sizes) - sizes], sizes)).astype(np.int32)
+
+    links_a, links_b, cuts = walk(ends(ids_a, tokenizers.length_a, sizes_a), ends(ids_b, tokenizers.length_b, sizes_b), sizes_a, sizes_b)
+    groups, links = np.bincount(text_a[links_a[cuts]], minlength=n), np.bincount(text_a[links_a], minlength=n)
+    # Whether a token is its group's last on its side, and how many tokens of the other side come before it in the groups' text.
+    last_a, last_b = np.zeros(len(ids_a), bool), np.zeros(len(ids_b), bool)
+    last_a[links_a[cuts]] = last_b[links_b[cuts]] = True
+    stops_a, stops_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+    place_a = np.arange(len(ids_a)) + np.repeat(np.append(0, stops_b)[:len(stops_a)], np.diff(stops_a, prepend=0))
+    place_b = np.arange(len(ids_b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))
+    ids, signs = np.empty(len(place_a) + len(place_b), np.int32), np.full(len(place_a) + len(place_b), ord(","), np.uint8)
+    ids[place_a], ids[place_b] = ids_a, ids_b
+    signs[place_a[last_a]], signs[place_b[last_b]] = ord("|"), ord(";")
+    held = np.cumsum(sizes_a + sizes_b)
+    signs[held[held > 0] - 1] = 0  # a text's last token
+    letters, widths = groups_text(ids, signs)
+    stops = np.append(0, np.append(0, np.cumsum(widths, dtype=np.int64))[held])
+    del ids, signs, widths, place_a, place_b
+    pairs = np.sort((text_a[links_a].astype(np.int64) << 40) | (ids_a[links_a].astype(np.int64) << 20) | ids_b[links_b])
     fresh = np.flatnonzero(np.diff(pairs, prepend=-1))
     times = np.diff(np.append(fresh, len(pairs)))
     held = np.append(0, np.cumsum(np.bincount(pairs[fresh] >> 40, minlength=n)))
@@ -146,7 +142,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     Tokenizer A is a byte-level BPE file and reads a space and the text; B is a sentence piece model, which adds the space itself.
     ``groups`` names the token ids between common ends, such as 5,17|9;4|3,8: A's tokens, then B's. ``pairs`` holds the different
     linked pairs of ids, as A's id times 2^20 plus B's, and ``times`` how often each is linked. Null and empty texts, and texts
-    that either tokenizer does not give back unchanged, have no tokens. Every row gives one row, repeated and null ids too; other
+    that B does not give back unchanged, have no tokens. Every row gives one row, repeated and null ids too; other
     columns are ignored. A task holds some 100 bytes for each byte of its longest text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
