@@ -78,9 +78,13 @@ def to_raw_events(payments_file: DataFrame) -> DataFrame:
         F.coalesce(F.col("errors"), F.lit("-")).alias("error"))
 
 
-def encode_events(events: DataFrame, key: str | None = None) -> DataFrame:
-    """Rows as JSON messages; ``key`` names the column whose text keys each message."""
+def encode_events(events: DataFrame, key: str | None = None, extra: dict[str, str] | None = None) -> DataFrame:
+    """Rows as JSON messages; ``key`` names the column whose text keys each message.
+
+    ``extra`` maps further columns of the result to the event columns that they copy.
+    """
     fields = [c for c in events.columns]
     value = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     msg_key = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return events.select(msg_key.alias("msg_key"), value.alias("msg_value"))
+    copies = [F.col(c).alias(name) for name, c in (extra or {}).items()]
+    return events.select(msg_key.alias("msg_key"), value.alias("msg_value"), *copies)

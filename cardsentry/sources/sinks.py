@@ -16,6 +16,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that readers see only once it is complete."""
+    fs, hpath = _fs_and_path(spark, path)
+    unfinished = hpath.getParent().suffix(f"/.{hpath.getName()}")
+    out = fs.create(unfinished, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(unfinished, hpath)
+
+
 def table_is_empty(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` is absent or has no rows; an unreadable table raises."""
     return not path_exists(spark, path) or spark.read.parquet(path).isEmpty()
