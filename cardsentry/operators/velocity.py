@@ -26,7 +26,7 @@ HOUR_US = 3_600 * SECOND_US
 DAY_US = 24 * HOUR_US
 
 
-def _bucketed(df: DataFrame, key: str, ts: str) -> DataFrame:
+def bucketed(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Each row once in its own day bucket and once as context in the next one."""
     us = F.unix_micros(F.col(ts))
     day = F.floor(us / F.lit(DAY_US)).cast("long")
@@ -67,7 +67,7 @@ def client_velocity(payments: DataFrame, key: str = "client_id", ts: str = "paym
     [t - 1h, t] over signed amounts, and a gap of 24 hours or more reads as no
     previous payment.
     """
-    b = _bucketed(payments.select("id", key, ts, amount), key, ts)
+    b = bucketed(payments.select("id", key, ts, amount), key, ts)
     part = Window.partitionBy(key, "_b")
     ordered = part.orderBy("_us", "id")
     day_frame = part.orderBy("_us").rangeBetween(-(DAY_US - 1), 0)
@@ -105,7 +105,7 @@ def card_velocity(payments: DataFrame, key: str = "card_id", ts: str = "payment_
     count is 1 plus the non-NULL-amount payments of earlier groups within 24
     hours.
     """
-    b = _bucketed(payments.select("id", key, ts, amount), key, ts)
+    b = bucketed(payments.select("id", key, ts, amount), key, ts)
     part = Window.partitionBy(key, "_b")
     earlier = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     day_before = part.orderBy("_us").rangeBetween(-(DAY_US - 1), -1)
