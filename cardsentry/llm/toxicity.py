@@ -8,6 +8,8 @@ examples count by cosine and are calibrated on the examples.
 
 from __future__ import annotations
 
+import hashlib
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.shared import WORD_BYTES, fold, rarity, raw_text, read_documents, settle
+from cardsentry.llm.shared import WORD_BYTES, fold, raw_text, read_documents, settle
 
 #: Labelled examples of each class that the classifier is fitted on, at most.
 EXAMPLES = 4_096
@@ -50,7 +52,7 @@ def telling(n: np.ndarray, n1: np.ndarray, toxic: int, clean: int) -> np.ndarray
     """How much stems say about the label: the squared standard deviations between their shares among toxic and clean
     examples. ``n`` and ``n1`` count the examples and the toxic examples that have a stem. No stem gets zero."""
     share = n / (toxic + clean)
-    apart = (n1 / toxic - (n - n1) / clean) / np.sqrt(share * (1.0001 - share) * (1 / toxic + 1 / clean))
+    apart = (n1 / toxic - (n - n1) / clean) / np.sqrt(np.maximum(share * (1.0001 - share), 1e-12) * (1 / toxic + 1 / clean))
     return (0.1 + np.abs(apart)) ** 2
 
 
@@ -65,53 +67,66 @@ def in_order(counts: dict[int, int]) -> np.ndarray:
     return pairs[np.argsort(pairs[:, 0])]
 
 
+class Examples:
+    """Labelled texts as numbered stems: text i has the stems ``at[first[i]:first[i + 1]]`` as often as ``n`` says."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, first: np.ndarray, at: np.ndarray, n: np.ndarray):
+        self.ids, self.labels, self.first, self.at, self.n = ids, labels, first, at, n
+
+    def counts(self, i: int) -> np.ndarray:
+        part = slice(self.first[i], self.first[i + 1])
+        return np.column_stack([self.at[part], self.n[part]])
+
+
 class Neighbours:
     """A block-max index over distinct example vectors with the votes of the examples that share them."""
 
-    def __init__(self, known: list[bytes], worth: dict[bytes, float], rows: Iterable, toxic: float, clean: float):
-        """``rows``: (id, label, {stem: count}); ``toxic`` and ``clean``: what one example of each class stands for."""
-        number = {s: i for i, s in enumerate(known)}
+    def __init__(self, known: list[bytes], worth: np.ndarray, examples: Examples, rows: Iterable[int], toxic: float, clean: float):
+        """Index the texts ``rows`` of ``examples``. ``worth`` is the weight of each known stem; ``toxic`` and ``clean`` tell what
+        one example of each class stands for."""
         votes: dict[bytes, list] = {}
-        for example, label, counts in rows:
-            key = in_order({number[s]: n for s, n in counts.items() if s in number}).astype(np.int32).tobytes()
-            vote = votes.setdefault(key, [0.0, 0.0, example])
-            vote[label] += toxic if label else clean
-            vote[2] = min(vote[2], example)
+        for i in rows:
+            counts = examples.counts(i)
+            key = hashlib.blake2b(counts.astype(np.int32).tobytes(), digest_size=16).digest() if len(counts) else b""
+            vote = votes.setdefault(key, [0.0, 0.0, examples.ids[i], i])
+            vote[examples.labels[i]] += toxic if examples.labels[i] else clean
+            vote[2] = min(vote[2], examples.ids[i])
         none = votes.pop(b"", [clean, 0.0, None])
         #: The score of a text without any known stem.
         self.otherwise = (none[1] + 0.5 * toxic * bool(none[1])) / (none[0] + none[1] + toxic)
-        vectors = [np.frombuffer(k, np.int32).reshape(-1, 2) for k in votes]
+        held = list(votes.values())
         seen = np.zeros(len(known), np.int64)
-        for vector in vectors:
-            seen[vector[:, 0]] += 1
+        for vote in held:
+            seen[examples.counts(vote[3])[:, 0]] += 1
         order = np.argsort(-seen, kind="stable")
-        rank = np.argsort(order)
-        self.at = {known[i]: k for k, i in enumerate(order.tolist())}
-        self.names = list(self.at)
-        self.worth = np.array([worth[s] for s in self.names])
-        vectors = [(at.astype(np.int32), weight.astype(np.float32)) for at, weight in
-                   (self.vector(np.column_stack([rank[v[:, 0]], v[:, 1]])) for v in vectors)]
+        self.rank = np.argsort(order)
+        self.names = [known[i] for i in order.tolist()]
+        self.at = {name: k for k, name in enumerate(self.names)}
+        self.worth = worth[order]
+        seen = seen[order]
         # Examples with the same strongest stem lie side by side, which keeps the bounds of blocks low.
-        held = sorted(zip(vectors, votes.values()), key=lambda x: (x[0][0][x[0][1].argmax()], x[1][2]))
-        vectors, votes = [v for v, _ in held], [v for _, v in held]
-        self.votes = np.array([v[:2] for v in votes]).reshape(-1, 2)
-        self.examples = np.array([v[2] for v in votes], np.int64)
-        blocks, common = max(1, -(-len(vectors) // BLOCK)), min(COMMON, len(known))
+        strongest = [at[weight.argmax()] for at, weight in (self.numbered(examples.counts(v[3])) for v in held)]
+        held = [held[i] for i in np.lexsort(([v[2] for v in held], strongest))] if held else []
+        self.votes = np.array([v[:2] for v in held]).reshape(-1, 2)
+        self.examples = np.array([v[2] for v in held], np.int64)
+        blocks, common = max(1, -(-len(held) // BLOCK)), min(COMMON, len(known))
         self.weights = np.zeros((common, blocks * BLOCK), np.float32)
-        stem, column, value = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.float32)]
-        for i, (at, weight) in enumerate(vectors):
+        self.first = np.append(0, np.cumsum(seen[common:]))
+        self.column, self.value = np.empty(self.first[-1], np.int32), np.empty(self.first[-1], np.float32)
+        free = self.first[:-1].copy()
+        for i, vote in enumerate(held):
+            at, weight = self.numbered(examples.counts(vote[3]))
             rare = at >= common
             self.weights[at[~rare], i] = weight[~rare]
-            stem.append(at[rare] - common)
-            column.append(np.full(rare.sum(), i, np.int32))
-            value.append(weight[rare].astype(np.float32))
-        stem = np.concatenate(stem)
-        order = np.argsort(stem, kind="stable")
-        self.first = np.searchsorted(stem[order], np.arange(len(known) - common + 1))
-        self.column, self.value = np.concatenate(column)[order], np.concatenate(value)[order]
+            stem = at[rare] - common
+            self.column[free[stem]], self.value[free[stem]] = i, weight[rare]
+            free[stem] += 1
         self.highest = self.weights.reshape(common, blocks, BLOCK).max(2)
         self.slope, self.shift = 1.0, 0.0
-        self._calibrate(vectors)
+
+    def numbered(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vector of a text of ``Examples``."""
+        return self.vector(np.column_stack([self.rank[counts[:, 0]], counts[:, 1]]))
 
     def vector(self, counts) -> tuple[np.ndarray, np.ndarray]:
         """Stem numbers and weights of (stem number, count) pairs."""
@@ -123,8 +138,8 @@ class Neighbours:
         """The columns with the highest cosines, exactly, and the cosines; ties go to the smaller column."""
         return self.nearest_of([(at, weight)])[0]
 
-    def nearest_of(self, vectors: list, without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-        """``nearest`` for each of ``vectors``; ``without`` names a column that each must not find."""
+    def nearest_of(self, vectors: list) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for each of ``vectors``."""
         n, (common, columns) = len(vectors), self.weights.shape
         dense, cosine = np.zeros((n, common), np.float32), np.zeros((n, columns), np.float32)
         for i, (at, weight) in enumerate(vectors):
@@ -133,8 +148,6 @@ class Neighbours:
             first, last = self.first[at[rare] - common], self.first[at[rare] - common + 1]
             postings = ranges(first, last - first)
             cosine[i] = np.bincount(self.column[postings], self.value[postings] * np.repeat(weight[rare], last - first), columns)
-        if without is not None:
-            cosine[np.arange(n), without] = -2
         bounds = dense @ self.highest + cosine.reshape(n, -1, BLOCK).max(2)
         top, compared = np.zeros((n, NEIGHBOURS), np.float32), np.zeros(bounds.shape, bool)
         for block in np.argsort(-bounds.max(0), kind="stable"):
@@ -152,28 +165,30 @@ class Neighbours:
             out.append((best[order], close[order]))
         return out
 
-    def vote(self, best: np.ndarray, cosine: np.ndarray, votes: np.ndarray | None = None) -> float:
+    def vote(self, best: np.ndarray, cosine: np.ndarray) -> float:
         """The log odds of toxic among the votes, each weighted by its cosine cubed."""
-        clean, toxic = (cosine ** 3) @ (self.votes[best] if votes is None else votes)
+        clean, toxic = (cosine ** 3) @ self.votes[best]
         return float(np.log((toxic + 0.5) / (clean + 0.5)))
 
-    def _calibrate(self, vectors: list) -> None:
-        """Fit a slope and a shift to the votes that each vector's examples get from the others."""
-        if not vectors:
-            return
-        odds = []
-        for i in range(0, len(vectors), TEXTS):
-            part = vectors[i:i + TEXTS]
-            odds += [self.vote(best, cosine) if len(best) else 0.0 for best, cosine in self.nearest_of(part, np.arange(i, i + len(part)))]
-        x, (clean, toxic) = np.array(odds), self.votes.T
-        n, y = clean + toxic, toxic / (clean + toxic)
+    def calibration(self, examples: Examples, rows: list[int], toxic: float, clean: float) -> tuple[float, float]:
+        """The slope and shift that turn votes into log odds, fitted on texts that are not in the index."""
+        odds, slope, shift = [], 1.0, 0.0
+        rows = [i for i in rows if len(examples.counts(i))]
+        for i in range(0, len(rows), TEXTS):
+            found = self.nearest_of([self.numbered(examples.counts(k)) for k in rows[i:i + TEXTS]])
+            odds += [self.vote(best, cosine) if len(best) else 0.0 for best, cosine in found]
+        if not odds:
+            return slope, shift
+        x, y = np.array(odds), examples.labels[rows].astype(float)
+        n = np.where(y == 1, toxic, clean)
         ridge = 0.01 * n.sum()
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(self.slope * x + self.shift, -30, 30)))
+            p = 1 / (1 + np.exp(-np.clip(slope * x + shift, -30, 30)))
             h = n * p * (1 - p)
             step = np.linalg.solve([[h @ (x * x) + ridge, h @ x], [h @ x, h.sum() + 1e-3 * n.sum()]],
-                                   [(n * (p - y)) @ x + ridge * (self.slope - 1), (n * (p - y)).sum() + 1e-3 * n.sum() * self.shift])
-            self.slope, self.shift = max(0.05, self.slope - step[0]), self.shift - step[1]
+                                   [(n * (p - y)) @ x + ridge * (slope - 1), (n * (p - y)).sum() + 1e-3 * n.sum() * shift])
+            slope, shift = max(0.05, slope - step[0]), shift - step[1]
+        return float(slope), float(shift)
 
     def scores(self, texts: Iterable[bytes | None]) -> Iterator[tuple[float, list[int], str]]:
         """The score of each text, the ids of the examples nearest to it and the known stems that weigh most in it."""
@@ -196,37 +211,76 @@ class Neighbours:
 
 
 def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
-    """Fit on the labelled rows of ``docs``; None if a class has no example."""
-    chosen = F.broadcast(choose_examples(labels))  # at most twice EXAMPLES rows of two numbers
+    """Fit on the labelled rows of ``docs``; None if a class has no example.
+
+    Stems are counted in Spark, so the driver holds each stem once and the examples as numbers. The calibration is fitted on one
+    half of the examples with an index and stem weights of the other half: weights that know a text's label would flatter it.
+    """
+    spark, chosen = docs.sparkSession, F.broadcast(choose_examples(labels))  # at most twice EXAMPLES rows of two numbers
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = [list(Counter(stems(t.as_py())).items()) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counted, pa.map_(pa.binary(), pa.int32()))],
-                                             names=["doc_id", "label", "stems"])
-
-    examples = (docs.join(chosen, docs["doc_id"] == chosen["example_id"])
-                .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"), raw_text().alias("text"))
-                .mapInArrow(count, "doc_id long, label int, stems map<binary,int>")).toArrow()
-    label = examples["label"].to_numpy()
-    toxic, clean = int(label.sum()), int((label == 0).sum())
+            counted = [Counter(stems(t.as_py())) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([list(c) for c in counted], pa.list_(pa.binary())),
+                 pa.array([list(c.values()) for c in counted], pa.list_(pa.int32()))], names=["doc_id", "label", "stems", "n"])
+
+    texts = settle(docs.join(chosen, docs["doc_id"] == chosen["example_id"])
+                   .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"), raw_text().alias("text"))
+                   .mapInArrow(count, "doc_id long, label int, stems array<binary>, n array<int>"), "toxicity-stems")
+    half = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0).cast("int").alias("half")
+    size = {(r.half, r.label): r["count"] for r in texts.groupBy(half, "label").count().collect()}
+    toxic, clean = (size.get((0, c), 0) + size.get((1, c), 0) for c in (1, 0))
     if not toxic or not clean:
         return None
-    n, n1 = Counter(), Counter()
-    for mark, counts in zip(label.tolist(), examples["stems"]):
-        found = counts.values.field(0).to_pylist()
-        n.update(found)
-        if mark:
-            n1.update(found)
-    known = sorted(n)
-    idf = rarity(docs, set(known), stems)
-    weight = telling(np.array([n[s] for s in known]), np.array([n1[s] for s in known]), toxic, clean)
-    del n, n1
+    words = texts.select("label", half, F.explode("stems").alias("stem")).groupBy("stem").agg(
+        F.count("*").alias("n"), F.sum("label").alias("toxic"), F.sum("half").alias("half"), F.sum(F.col("half") * F.col("label")).alias("half_toxic"))
+    table = words.toArrow().sort_by("stem")
+    shared = spark.sparkContext.broadcast(table["stem"].combine_chunks())
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many texts have each known stem; number -1 counts all texts."""
+        place = {s: i for i, s in enumerate(shared.value.to_pylist())}
+        seen, n = np.zeros(len(place), np.int64), 0
+        for batch in batches:
+            n += batch.num_rows
+            for text in batch.column(0):
+                found = set(map(place.get, stems(text.as_py())))
+                found.discard(None)
+                seen[list(found)] += 1
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, some)), pa.array(np.append(n, seen[some]))], names=["i", "n"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {s: i for i, s in enumerate(shared.value.to_pylist())}
+        for batch in batches:
+            rows = [sorted(zip(map(place.get, s.as_py()), n.as_py())) for s, n in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array([[p[k] for p in r] for r in rows], pa.list_(pa.int32()))
+                                                                                  for k in (0, 1)]], names=["doc_id", "label", "at", "n"])
+
+    seen = docs.select(raw_text().alias("text")).mapInArrow(spread, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+    in_texts, i = np.zeros(len(table) + 1), seen["i"].to_numpy()
+    in_texts[i] = seen["n"].to_numpy()  # number -1 is the last place
+    idf = np.log((in_texts[-1] + 1) / (in_texts[:-1] + 0.5))
+    found = texts.mapInArrow(number, "doc_id long, label int, at array<int>, n array<int>").toArrow().combine_chunks()
+    at, n = found["at"].combine_chunks(), found["n"].combine_chunks()
+    examples = Examples(found["doc_id"].to_numpy(), found["label"].to_numpy(), np.append(0, np.cumsum(at.value_lengths().to_numpy())),
+                        at.flatten().to_numpy(), n.flatten().to_numpy())
+    known, counted = table["stem"].to_pylist(), {c: table[c].to_numpy() for c in table.column_names[1:]}
+    del table, found, seen
     all_rows = {r.toxic: r.n for r in labels.where("toxic in (0, 1)").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    rows = ((i, mark, dict(zip(counts.values.field(0).to_pylist(), counts.values.field(1).to_pylist())))
-            for i, mark, counts in zip(examples["doc_id"].to_pylist(), label.tolist(), examples["stems"]))
-    return Neighbours(known, {s: idf[s] * w for s, w in zip(known, weight.tolist())}, rows, max(1.0, all_rows[1] / toxic),
-                      max(1.0, all_rows[0] / clean))
+    share = max(1.0, all_rows[1] / toxic), max(1.0, all_rows[0] / clean)
+    first_half = [zlib.crc32(str(d).encode()) % 2 == 0 for d in examples.ids.tolist()]
+    calibration = 1.0, 0.0
+    if size.get((1, 1)) and size.get((1, 0)):
+        worth = idf * telling(counted["half"], counted["half_toxic"], size[1, 1], size[1, 0])
+        index = Neighbours(known, worth, examples, np.flatnonzero(first_half).tolist(), *share)
+        calibration = index.calibration(examples, np.flatnonzero(np.logical_not(first_half)).tolist(), *share)
+        del index
+    model = Neighbours(known, idf * telling(counted["n"], counted["toxic"], toxic, clean), examples, range(len(examples.ids)), *share)
+    model.slope, model.shift = calibration
+    del model.rank
+    return model
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

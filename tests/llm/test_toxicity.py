@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from cardsentry.llm import toxicity
-from cardsentry.llm.toxicity import Neighbours, score_toxicity
+from cardsentry.llm.toxicity import Examples, Neighbours, score_toxicity
 from tests.llm.helpers import ODD, documents, with_clashing_columns
 
 
@@ -37,15 +38,35 @@ def test_held_out_texts_are_told_apart(spark):
     assert all(rows[i].predicted == 0 for i in range(len(texts), len(rows)))
 
 
-def test_blocks_skip_no_near_example():
+@pytest.mark.parametrize("common", [2048, 10])
+def test_blocks_skip_no_near_example(monkeypatch, common):
     draw = np.random.default_rng(0)
     known = [b"s%d" % i for i in range(40)]
-    rows = [(i, int(draw.integers(2)), {known[j]: int(draw.integers(1, 5)) for j in draw.integers(0, 40, 4)}) for i in range(900)]
-    index = Neighbours(known, {s: float(draw.uniform(0.5, 5)) for s in known}, rows, 1.0, 1.0)
+    rows = [np.unique(draw.integers(0, 40, 4)) for _ in range(900)]
+    examples = Examples(np.arange(900), draw.integers(0, 2, 900), np.append(0, np.cumsum([len(r) for r in rows])), np.concatenate(rows),
+                        draw.integers(1, 5, sum(map(len, rows))))
+    worth = draw.uniform(0.5, 5, 40)
+    monkeypatch.setattr(toxicity, "COMMON", common)
+    index = Neighbours(known, worth, examples, range(900), 1.0, 1.0)
+    vectors = np.zeros((900, 40))
+    for i in range(900):
+        at, n = examples.counts(i).T
+        vectors[i, at] = (1 + np.log(n)) * worth[at]
+    vectors = np.unique(np.round(vectors / np.linalg.norm(vectors, axis=1)[:, None], 9), axis=0)
+    assert len(index.votes) == len(vectors) and index.votes.sum() == 900
     for _ in range(50):
-        at, weight = index.vector(tuple((int(j), 2) for j in np.unique(draw.integers(0, 40, 5))))
+        stems = np.unique(draw.integers(0, 40, 5))
+        at, weight = index.vector(np.column_stack([index.rank[stems], np.full(len(stems), 2)]))
         _, cosine = index.nearest(at, weight)
-        assert np.allclose(cosine, np.sort(weight @ index.weights[at])[::-1][:toxicity.NEIGHBOURS], atol=1e-5)
+        plain = vectors[:, stems] @ worth[stems] / np.linalg.norm(worth[stems])
+        assert np.allclose(cosine, np.sort(plain)[::-1][:toxicity.NEIGHBOURS], atol=1e-5)
+
+
+def test_random_labels_give_scores_near_their_share(spark):
+    texts, _ = made_up(1500, 9)
+    marks = [random.Random(i).randrange(2) for i in range(1500)]
+    scores = [r.score for r in score_toxicity(documents(spark, texts), labels_of(spark, marks)).collect() if r.held_out]
+    assert abs(np.mean(scores) - 0.5) < 0.06 and np.std(scores) < 0.15
 
 
 def test_an_insult_of_few_examples_counts(spark):
