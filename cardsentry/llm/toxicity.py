@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,28 @@ def stems(text: bytes | None) -> list[bytes]:
     return [w[:n] for n in STEM_BYTES for w in words if len(w) >= n or n == STEM_BYTES[0]]
 
 
+class StemNumbers(dict):
+    """The numbers of each word's known stems, as bytes; words are looked up once and then remembered."""
+
+    REMEMBERED = 300_000
+
+    def __init__(self, place: dict[bytes, int]):
+        super().__init__()
+        self.place = place
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > self.REMEMBERED:
+            self.clear()
+        found = [self.place[s] for s in stems(word) if s in self.place]
+        self[word] = held = array("i", found).tobytes()
+        return held
+
+    def counts(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's known stems in rising order, and how many of its words have each."""
+        words = set((text or b"").translate(WORD_BYTES).split())
+        return np.unique(np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32), return_counts=True)
+
+
 def choose_examples(labels: DataFrame) -> DataFrame:
     """Up to ``EXAMPLES`` rows of each class by id hash; of repeated ids the highest label counts."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("example_id")).agg(
@@ -61,12 +85,6 @@ def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
-def in_order(counts: dict[int, int]) -> np.ndarray:
-    """Rows of a key and its count, by key."""
-    pairs = np.fromiter(chain.from_iterable(counts.items()), np.int64, 2 * len(counts)).reshape(-1, 2)
-    return pairs[np.argsort(pairs[:, 0])]
-
-
 class Examples:
     """Labelled texts as numbered stems: text i has the stems ``at[first[i]:first[i + 1]]`` as often as ``n`` says."""
 
@@ -124,6 +142,11 @@ class Neighbours:
         self.highest = self.weights.reshape(common, blocks, BLOCK).max(2)
         self.slope, self.shift = 1.0, 0.0
 
+    @cached_property
+    def numbers(self) -> StemNumbers:
+        """Made in each Python worker when first used."""
+        return StemNumbers(self.at)
+
     def numbered(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vector of a text of ``Examples``."""
         return self.vector(np.column_stack([self.rank[counts[:, 0]], counts[:, 1]]))
@@ -192,13 +215,11 @@ class Neighbours:
 
     def scores(self, texts: Iterable[bytes | None]) -> Iterator[tuple[float, list[int], str]]:
         """The score of each text, the ids of the examples nearest to it and the known stems that weigh most in it."""
-        texts = iter(texts)
+        texts, numbers = iter(texts), self.numbers
         while part := list(islice(texts, TEXTS)):
-            counts = [Counter(map(self.at.get, stems(t))) for t in part]
-            for c in counts:
-                c.pop(None, None)
-            some = [i for i, c in enumerate(counts) if c]
-            vectors = [self.vector(in_order(counts[i])) for i in some]
+            counts = [numbers.counts(t) for t in part]
+            some = [i for i, (at, _) in enumerate(counts) if len(at)]
+            vectors = [self.vector(np.column_stack(counts[i])) for i in some]
             found = dict(zip(some, zip(vectors, self.nearest_of(vectors)))) if some else {}
             for i in range(len(part)):
                 (at, weight), (best, cosine) = found.get(i, ((None, None), ((), ())))
@@ -240,14 +261,12 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many texts have each known stem; number -1 counts all texts."""
-        place = {s: i for i, s in enumerate(shared.value.to_pylist())}
-        seen, n = np.zeros(len(place), np.int64), 0
+        numbers = StemNumbers({s: i for i, s in enumerate(shared.value.to_pylist())})
+        seen, n = np.zeros(len(numbers.place), np.int64), 0
         for batch in batches:
             n += batch.num_rows
             for text in batch.column(0):
-                found = set(map(place.get, stems(text.as_py())))
-                found.discard(None)
-                seen[list(found)] += 1
+                seen[numbers.counts(text.as_py())[0]] += 1
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, some)), pa.array(np.append(n, seen[some]))], names=["i", "n"])
 
