@@ -43,8 +43,9 @@ def strictly_inside(polygon: str, x: str, y: str) -> Column:
 
 
 def polygon_cells(regions: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per (region, polygon, covered grid cell)."""
-    polys = regions.select("stusps", "name", F.posexplode("polygons").alias("poly_no", "polygon"))
+    """One row per (region, polygon, covered grid cell); empty holes and polygons without an outline cover nothing."""
+    polys = (regions.select("stusps", "name", F.posexplode("polygons").alias("poly_no", "polygon"))
+             .filter("size(get(polygon, 0)) > 0").withColumn("polygon", F.filter("polygon", lambda ring: F.size(ring) > 0)))
     xs = F.expr("transform(polygon[0], p -> p[0])")
     ys = F.expr("transform(polygon[0], p -> p[1])")
     boxed = polys.select("stusps", "name", "poly_no", "polygon",

@@ -64,3 +64,18 @@ def stamp_processing_time(df: DataFrame, column: str = "order_time", zone: str =
     """Overwrite ``column`` with the processing wall clock of ``zone``; the event time is kept apart."""
     from cardsentry.functions import local_wall_clock
     return df.withColumn(f"event_{column}", F.col(column)).withColumn(column, local_wall_clock(zone))
+
+
+def distinct_profile(df: DataFrame) -> DataFrame:
+    """Per column: row_count, non_null_count and distinct_count, the exact number of different non-NULL values.
+
+    All columns are counted in one shuffle: rows become (column, value) pairs, and equal pairs are combined before they move.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    values = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("non_null_count"),
+        F.count("value").alias("distinct_count"))
+    every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")  # an empty table has columns too
+    return every.join(counts, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "non_null_count", "distinct_count")])

@@ -148,7 +148,9 @@ class DeployedData:
         fit_ids = split.filter(F.col("split") == "train").select("id")
         self.reference_year = encoders.reference_year(src.labelled.join(fit_ids, "id", "left_semi"))
         table = features.deployed_features(deployed_rows(src), self.reference_year)
-        table = cut_lineage(table.join(split.select("id", "split"), "id", "inner"))
+        self._prepare(cut_lineage(table.join(split.select("id", "split"), "id", "inner")))
+
+    def _prepare(self, table: DataFrame) -> None:
         train = table.filter(F.col("split") == "train")
         self.encodings = cut_lineage(encoders.fit_category_rates(train, DEPLOYED_CATEGORICAL))
         self.prior = encoders.global_rate(self.encodings)
@@ -162,6 +164,16 @@ class DeployedData:
         return encoders.apply_category_rates(df, self.encodings, DEPLOYED_CATEGORICAL, self.prior)
 
 
+class PeriodData(DeployedData):
+    """The same for one period: ``earlier`` payments are fitting and validation rows, ``period`` holds the test rows."""
+
+    def __init__(self, earlier: DataFrame, period: DataFrame):
+        split = sampling.stratified_split(earlier.select("id", "is_fraud"), cuts=[("train", 3, 4)], rest="validation", salt="validation")
+        self.reference_year = encoders.reference_year(earlier)
+        rows = earlier.join(split.select("id", "split"), "id").unionByName(period.withColumn("split", F.lit("test")))
+        self._prepare(cut_lineage(features.deployed_features(rows, self.reference_year, keep=["id", "split"])))
+
+
 def _curve(scored: DataFrame) -> DataFrame:
     return pr_curve(scored.select(F.lit("m").alias("model_name"), "score", F.col("is_fraud").alias("label")))
 
@@ -248,9 +260,51 @@ def train_tier2_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_output(reloaded, data, meta.threshold)
 
 
+def _period_result(data: PeriodData) -> tuple:
+    """Blocked and challenged payments and frauds among the test rows of ``data``; an unreachable threshold flags nothing."""
+    tier1 = models.fit_gbt(data.fit_rows, MODEL_INPUTS, **TIER1_PARAMS)
+    t1, _ = models.best_threshold(_curve(models.score(tier1, data.valid, MODEL_INPUTS)), "recall_at_precision", TIER1_PRECISION)
+    _, fitted, best = _grid(data, data.fit_rows, TIER2_GRID, "f1", None)
+    tier2 = fitted[best["trial"] if best else min(fitted)]
+    t2, _ = models.best_threshold(_curve(models.score(tier2, data.valid, MODEL_INPUTS)), "precision_at_recall", TIER2_RECALL)
+    scored = models.score(tier2, models.score(tier1, data.test, MODEL_INPUTS, out="p1"), MODEL_INPUTS, out="p2")
+    reaches = lambda p, t: F.lit(False) if t is None else F.col(p) >= t
+    blocked = reaches("p1", t1)
+    challenged, fraud = ~blocked & reaches("p2", t2), F.col("is_fraud") == 1
+    return tuple(scored.agg(*[F.count_if(c) for c in (blocked, blocked & fraud, challenged, challenged & fraud)]).first())
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, first: int = 4) -> DataFrame:
+    """Test the cascade as it would have run: each quarter's payments scored by models trained only on earlier quarters.
+
+    One row per calendar quarter after the ``first`` ones. Encodings, reference year and thresholds come from earlier quarters
+    too, and a payment's velocity only looks back, so later payments and labels never change a quarter's row. When the earlier
+    quarters hold one class only, nothing can be trained and the last five columns are NULL.
+    """
+    src = Inputs(spark, data_dir)
+    rows = cut_lineage(deployed_rows(src).where(F.col("payment_time").isNotNull()).withColumn("quarter", F.date_trunc("quarter", "payment_time").cast("date")))
+    counts = sorted(map(tuple, rows.groupBy("quarter").agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).collect()))  # one row a quarter
+    out = []
+    for i, (quarter, payments, frauds) in enumerate(counts[first:], first):
+        seen, seen_frauds = (sum(c[k] for c in counts[:i]) for k in (1, 2))
+        found = (None,) * 4
+        if 0 < seen_frauds < seen:
+            found = _period_result(PeriodData(rows.where(F.col("quarter") < quarter), rows.where(F.col("quarter") == quarter)))
+        recall = (found[1] + found[3]) / frauds if frauds and found[0] is not None else None
+        out.append((quarter, seen, seen_frauds, payments, frauds, *found, recall))
+    return spark.createDataFrame(out, "quarter_start date, train_payments long, train_frauds long, payments long, frauds long, blocked long, "
+                                      "blocked_frauds long, challenged long, challenged_frauds long, caught_recall double")
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str, objective: str = "f1",
                           target: float | None = None) -> DataFrame:
-    """Every grid combination trained and compared on validation rows; the best is saved."""
+    """Every grid combination trained and compared on validation rows; the best is saved.
+
+    ``objective`` is f1, recall_at_precision or precision_at_recall; the latter two reach for the tiers' own targets unless
+    ``target`` is given.
+    """
+    if target is None:
+        target = {"recall_at_precision": TIER1_PRECISION, "precision_at_recall": TIER2_RECALL}.get(objective)
     data = DeployedData(Inputs(spark, data_dir))
     trials, fitted, best = _grid(data, sized(data.train), SEARCH_GRID, objective, target)
     if best is not None:

@@ -7,10 +7,18 @@ longitude.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.schemas import POLYGON, POLYGONS
+from cardsentry.schemas import POLYGON, POLYGONS, STATE_SHAPES_FILE
+
+
+def read_regions(spark: SparkSession, path: str) -> DataFrame:
+    """The features of a GeoJSON file in file order, with their coordinates as text."""
+    properties, geometry = (STATE_SHAPES_FILE[c].dataType.simpleString() for c in ("properties", "geometry"))
+    schema = f"features array<struct<properties:{properties},geometry:{geometry}>>"
+    found = spark.read.schema(schema).json(path, multiLine=True).select(F.posexplode("features").alias("feature_no", "_f"))
+    return found.select("feature_no", "_f.properties", "_f.geometry")
 
 
 def type_state_shapes(features: DataFrame) -> DataFrame:

@@ -31,14 +31,17 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
     Every column is read as text first and bound by name, so column order in the
     file does not matter; a leading byte-order mark on the header is removed.
-    Values that do not convert become NULL instead of failing the load.
+    Quoted values may hold quotes (doubled), commas and line breaks and keep their outer
+    spaces; values of white space alone become NULL, and so do values that do not convert.
+    A file is read by one task, so large exports should come as several files in a folder.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                             ignoreTrailingWhiteSpace=False).csv(path)
     renamed = raw.toDF(*[c.lstrip("﻿").strip() for c in raw.columns])
     cols = []
     for field in schema.fields:
         if field.name in renamed.columns:
-            text = F.col(field.name)
+            text = F.when(~F.col(field.name).rlike(r"^\s*$"), F.col(field.name))
             cols.append((text if field.dataType.simpleString() == "string"
                          else text.try_cast(field.dataType)).alias(field.name))
         else:

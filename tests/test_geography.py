@@ -69,3 +69,10 @@ def test_region_shapes_round_trip(spark, sf01):
     for code, (name, gtype, polys) in expected.items():
         assert (got[code].name, got[code].geometry_type) == (name, gtype)
         assert [[[list(p) for p in ring] for ring in poly] for poly in got[code].polygons] == polys
+
+
+def test_empty_rings_are_skipped(spark):
+    square = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]]
+    regions = spark.createDataFrame([("AA", "Made up", [[square, []], [[]], []])], "stusps string, name string, polygons array<array<array<array<double>>>>")
+    points = spark.createDataFrame([(1, 1.0, 1.0), (2, 9.0, 9.0)], "id long, longitude double, latitude double")
+    assert [r.id for r in assign_regions(points, regions).collect()] == [1]

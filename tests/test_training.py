@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,20 @@ def test_deployed_rows_read_merchants_where_the_scorer_does(spark, sf001):
     looked_up = {r.id: (r.mcc, r.merchant_state, r.zip) for r in src.merchants.collect()}
     for r in training.deployed_rows(src).select("merchant_id", "mcc", "merchant_state", "zip").collect():
         assert (r.mcc, r.merchant_state, r.zip) == looked_up.get(r.merchant_id, (None, None, None))
+
+
+def test_walk_forward_looks_back_only(spark, sf001, tmp_path, monkeypatch):
+    small = {"trees": 3, "depth": 3, "learning_rate": 0.3}
+    monkeypatch.setattr(training, "TIER1_PARAMS", small)
+    monkeypatch.setattr(training, "TIER2_GRID", [small])
+    cut = "2024-07-01"
+    for table in ("cardholders", "cards", "merchants", "fraud_labels"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    spark.read.parquet(f"{sf001}/payments.parquet").where(F.col("date") < cut).write.parquet(f"{tmp_path}/payments.parquet")
+    whole, early = ({r.quarter_start: r for r in training.walk_forward_backtest(spark, d).collect()} for d in (sf001, str(tmp_path)))
+    assert len(whole) == 4 and len(early) == 2
+    first = min(whole)
+    assert whole[first] == early[first]
+    for r in whole.values():
+        assert r.blocked_frauds <= r.blocked and r.challenged_frauds <= r.challenged and r.blocked + r.challenged <= r.payments
+        assert r.caught_recall is None or r.caught_recall * r.frauds == pytest.approx(r.blocked_frauds + r.challenged_frauds)
