@@ -97,7 +97,8 @@ class Items:
     """A block of benchmark items with what finds them: word numbers, telling words and signatures."""
 
     def __init__(self, rows: list[tuple[int, bytes]]):
-        rows = sorted((item, words) for item, words in ((i, words_of(t)) for i, t in rows) if words)
+        rows = sorted(((item, words) for item, words in ((i, words_of(t)) for i, t in rows) if words),
+                      key=lambda r: (r[0] is None, r[0] or 0, r[1]))
         short, rows = [r for r in rows if len(r[1]) < FEWEST], [r for r in rows if len(r[1]) >= FEWEST]
         self.ids, self.sizes = [item for item, _ in rows + short], [len(words) for _, words in rows + short]
         #: Items that must match exactly, by their first word.
@@ -226,8 +227,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, edits (over words), similarity and first_word (about where the passage starts) for each row of
     ``docs`` and item of ``benchmark`` whose words the text has with at most a fifth of them edited.
 
-    Items of fewer than ``FEWEST`` words match without edits only. Null and empty texts and items match nothing. Repeated rows are searched each; other
-    columns are ignored.
+    Items of fewer than ``FEWEST`` words match without edits only. Null and empty texts and items match nothing; items without
+    an id match under a null one. Repeated rows are searched each; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
     schema = "doc_id long, item_id long, edits long, similarity double, first_word long"

@@ -70,3 +70,11 @@ def test_scripts_without_spaces_and_short_items(spark):
     rows = find_passages(documents(spark, texts), table(spark, items)).collect()
     assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(0, 0, 0), (1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0)]
     assert sorted(r.doc_id for r in drop_contaminated(documents(spark, texts), table(spark, items[3:])).collect()) == [0, 1, 2, 5, 6, 7]
+
+
+def test_items_without_an_id_are_found(spark):
+    items = ["one two three four five six", "seven eight nine ten eleven twelve", "red green"]
+    benchmark = spark.createDataFrame([(None, items[0]), (4, items[1]), (None, items[2])], "item_id long, text string")
+    found = find_passages(documents(spark, [*items, "none of these words is there"]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 0), (1, 4), (2, 0)]
+    assert [r.doc_id for r in drop_contaminated(documents(spark, [*items, "none of these words is there"]), benchmark).collect()] == [3]
