@@ -71,3 +71,48 @@ def assign_regions(points: DataFrame, regions: DataFrame, key: str = "id", x: st
     best = inside.groupBy("_key").agg(F.min(F.struct("stusps", "name")).alias("r"))
     return best.select(F.col("_key").alias(key), F.col("r.stusps").alias("state_code"),
                        F.col("r.name").alias("state_name"))
+
+
+def _edges(regions: DataFrame, cell: float) -> DataFrame:
+    """One row per edge of any ring and grid cell that its bounding box covers, with exact decimal ends."""
+    exact = lambda point: [point[i].cast("decimal(15,9)") for i in (0, 1)]
+
+    def edge(ring: Column, i: Column) -> Column:
+        ends = [*exact(ring[i]), *exact(ring[(i + 1) % F.size(ring)])]
+        return F.struct(*[c.alias(name) for c, name in zip(ends, ("x1", "y1", "x2", "y2"))])
+
+    rings = regions.select("stusps", F.explode(F.flatten("polygons")).alias("ring")).where("size(ring) > 0")
+    edges = rings.select("stusps", F.explode(F.transform(F.sequence(F.lit(0), F.size("ring") - 1), lambda i: edge(F.col("ring"), i))).alias("e"))
+    cells = lambda a, b: F.explode(F.sequence(F.floor(F.least(a, b) / cell), F.floor(F.greatest(a, b) / cell)))
+    return edges.select("stusps", "e.*").withColumn("cell_x", cells("x1", "x2")).withColumn("cell_y", cells("y1", "y2"))
+
+
+def _edges_meet() -> Column:
+    """Whether the edges ``a`` and ``b`` share a point: their boxes overlap, and neither lies wholly on one side of the other."""
+    c = lambda side, name: F.col(f"{side}.{name}")
+
+    def side(line: str, other: str, end: int) -> Column:
+        dx, dy = c(line, "x2") - c(line, "x1"), c(line, "y2") - c(line, "y1")
+        return F.signum(dx * (c(other, f"y{end}") - c(line, "y1")) - dy * (c(other, f"x{end}") - c(line, "x1")))
+
+    overlap = [F.greatest(F.least(c("a", f"{v}1"), c("a", f"{v}2")), F.least(c("b", f"{v}1"), c("b", f"{v}2")))
+               <= F.least(F.greatest(c("a", f"{v}1"), c("a", f"{v}2")), F.greatest(c("b", f"{v}1"), c("b", f"{v}2"))) for v in "xy"]
+    return overlap[0] & overlap[1] & (side("a", "b", 1) * side("a", "b", 2) <= 0) & (side("b", "a", 1) * side("b", "a", 2) <= 0)
+
+
+def neighbouring_regions(regions: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Pairs ``region`` and ``neighbour``, in both directions, whose areas share a point, edges and corners included.
+
+    A hole isn't part of the area, but its edge is. Edges are compared exactly for coordinates of up to nine decimals.
+    Areas without a common edge point still meet where one lies inside the other, which any corner of it tells.
+    """
+    edges = _edges(regions, cell)
+    touching = edges.alias("a").join(edges.alias("b"), (F.col("a.cell_x") == F.col("b.cell_x")) & (F.col("a.cell_y") == F.col("b.cell_y"))
+                                     & (F.col("a.stusps") < F.col("b.stusps"))).where(_edges_meet())
+    corners = regions.select(F.col("stusps").alias("inner"), F.explode("polygons").alias("p")).where("size(get(p, 0)) > 0").select(
+        "inner", F.expr("p[0][0][0]").alias("_x"), F.expr("p[0][0][1]").alias("_y"))
+    placed = corners.withColumn("cell_x", F.floor(F.col("_x") / cell)).withColumn("cell_y", F.floor(F.col("_y") / cell))
+    inside = placed.join(polygon_cells(regions.withColumn("name", F.lit("")), cell), ["cell_x", "cell_y"]).where("inner <> stusps").where(
+        strictly_inside("polygon", "_x", "_y"))
+    pairs = touching.select(F.col("a.stusps").alias("region"), F.col("b.stusps").alias("neighbour")).union(inside.select("inner", "stusps"))
+    return pairs.union(pairs.select("neighbour", "region")).distinct()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import evaluation as ev
+from cardsentry.operators.calibration import isotonic_probabilities
+from cardsentry.operators.cascade_choice import choose_thresholds
 from cardsentry.plans.inputs import Inputs
 
 
@@ -104,14 +106,27 @@ def cascade_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("payment_id", severe.alias("is_severe_fraud"), fraud.alias("is_fraud")))
 
 
-def tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Block, challenge and pass bands of the cascade with frauds, innocents and costs."""
-    src = Inputs(spark, data_dir)
+def _labelled_tiers(src: Inputs) -> DataFrame:
+    """One row per labelled payment with its tier 1 and tier 2 scores as ``p1`` and ``p2``."""
     tiers = src.holdout.filter(F.col("model_name").isin("tier1_boosted", "tier2_boosted"))
     wide = ev.per_payment_scores(tiers, {"p1": "tier1_boosted", "p2": "tier2_boosted"})
-    labelled = wide.join(src.labels.select(F.col("id").alias("payment_id"),
-                                           F.col("is_fraud").alias("label")), "payment_id", "inner")
-    return ev.tier_report(labelled)
+    return wide.join(src.labels.select(F.col("id").alias("payment_id"),
+                                       F.col("is_fraud").alias("label")), "payment_id", "inner")
+
+
+def tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block, challenge and pass bands of the cascade with frauds, innocents and costs."""
+    return ev.tier_report(_labelled_tiers(Inputs(spark, data_dir)))
+
+
+def choose_cascade_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both cascade thresholds chosen together: enough fraud is caught and the fewest honest payments are challenged."""
+    return choose_thresholds(_labelled_tiers(Inputs(spark, data_dir)))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud probability behind each score of each model, so that models can be compared and averaged."""
+    return isotonic_probabilities(_scored(Inputs(spark, data_dir)))
 
 
 # Reference SQL (DuckDB) for the evaluation jobs, over the source tables as views.
@@ -361,3 +376,24 @@ SELECT a.band, a.payments::BIGINT AS payments, a.frauds::BIGINT AS frauds,
        CASE WHEN t.n = 0 THEN 0.0 ELSE a.payments::DOUBLE / t.n END AS traffic_share,
        a.caught_recall, a.frauds_per_innocent_challenged, a.innocent_challenges_per_million
 FROM allrows a CROSS JOIN tot t"""
+
+# For each score, the highest over all starts of the lowest fraud share from that start to any end at or above the score.
+CALIBRATE_SCORES_SQL = "WITH " + SCORED_ROWS_SQL + """,
+p AS (
+  SELECT model_name, score, count(*) AS payments, sum(label)::BIGINT AS frauds,
+         row_number() OVER (PARTITION BY model_name ORDER BY score) AS k
+  FROM scored GROUP BY model_name, score
+),
+c AS (
+  SELECT *, sum(payments) OVER w AS n, sum(frauds) OVER w AS f FROM p WINDOW w AS (PARTITION BY model_name ORDER BY score)
+),
+shares AS (
+  SELECT a.model_name, a.k AS first, b.k AS last, (b.f - a.f + a.frauds) / (b.n - a.n + a.payments) AS share
+  FROM c a JOIN c b ON a.model_name = b.model_name AND b.k >= a.k
+),
+lowest AS (
+  SELECT model_name, first, last, min(share) OVER (PARTITION BY model_name, first ORDER BY last DESC) AS share FROM shares
+)
+SELECT p.model_name, p.score, p.payments, p.frauds, max(l.share) AS probability
+FROM p JOIN lowest l ON l.model_name = p.model_name AND l.last = p.k
+GROUP BY ALL"""

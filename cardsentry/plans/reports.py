@@ -1,4 +1,4 @@
-"""Reports for fraud analysts and model owners: data theft at merchants, late arrivals and drifting model inputs."""
+"""Reports for fraud analysts and model owners: data theft at merchants, copied and shared cards, late arrivals and drifting inputs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import encoders, features, velocity
 from cardsentry.operators.drift import distribution_drift
+from cardsentry.operators.geo import neighbouring_regions
+from cardsentry.operators.graph import connected_groups
 from cardsentry.operators.lateness import velocity_changes
+from cardsentry.operators.travel import quick_moves
 from cardsentry.plans.inputs import TYPED_LABELS_SQL, TYPED_PAYMENTS_SQL, Inputs
 from cardsentry.plans.training import scorer_rows
 from cardsentry.session import cut_lineage
@@ -40,6 +43,42 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("later_defrauded") - F.col("cards") * F.col("_overall")).alias("excess"))
 
 
+def card_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of clients tied together by paying with each other's cards, a sign of organised fraud.
+
+    Per client with a tie: its ring, named for the ring's lowest client, and how many clients, shared uses, cards and frauds
+    the ring has. All uses of a card belong to its owner's ring, so uses are added up by card before rings are.
+    """
+    src = Inputs(spark, data_dir)
+    owners = src.all_cards.select(F.col("id").alias("card_id"), F.col("client_id").alias("owner")).distinct()
+    frauds = src.labels.where("is_fraud = 1").select("id", "is_fraud").distinct()
+    shared = src.payments_with("client_id", "card_id").join(owners, "card_id").where("client_id <> owner").join(frauds, "id", "left")
+    uses = cut_lineage(shared.groupBy("client_id", "owner", "card_id").agg(F.count(F.lit(1)).alias("uses"), F.count("is_fraud").alias("frauds")))
+    rings = cut_lineage(connected_groups(uses.select(F.col("client_id").alias("a"), F.col("owner").alias("b"))))
+    cards = uses.groupBy("card_id").agg(F.min("owner").alias("node"), F.sum("uses").alias("uses"), F.sum("frauds").alias("frauds"))
+    totals = cards.join(rings, "node").groupBy("group_id").agg(
+        F.sum("uses").alias("ring_uses"), F.count(F.lit(1)).alias("ring_cards"), F.sum("frauds").alias("ring_frauds"))
+    sizes = rings.groupBy("group_id").agg(F.count(F.lit(1)).alias("ring_clients"))
+    return rings.join(sizes.join(totals, "group_id"), "group_id").select(
+        F.col("node").alias("client_id"), F.col("group_id").alias("ring_id"), "ring_clients", "ring_uses", "ring_cards", "ring_frauds")
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards used in person in two distant regions within an hour, a sign that the card was copied.
+
+    One row per payment that follows the card's previous one in person by less than an hour, from a region that is neither the
+    same nor a neighbour. Online payments and places outside the known regions are passed over.
+    """
+    src = Inputs(spark, data_dir)
+    regions = cut_lineage(src.regions.select("stusps", "polygons"))
+    in_person = src.payments_with("payment_time", "card_id", "use_chip", "merchant_state").where(
+        F.col("payment_time").isNotNull() & F.col("use_chip").isin("Swipe Transaction", "Chip Transaction"))
+    placed = in_person.withColumnRenamed("merchant_state", "region").join(regions.select(F.col("stusps").alias("region")), "region", "left_semi")
+    near = neighbouring_regions(regions).withColumnRenamed("neighbour", "previous_region")
+    return quick_moves(placed).join(near, ["region", "previous_region"], "left_anti").select(
+        "id", "card_id", "payment_time", "region", "previous_id", "previous_region", "seconds")
+
+
 def live_payments(src: Inputs) -> DataFrame:
     """Valid payments of the raw topic with a time and an id, the first delivery of each, with what the scorer looks up."""
     decoded = decode_messages(src.raw("payment_messages"), RAW_EVENT, keep=[*ENVELOPE, "ingest_ts"]).withColumn("event_time", parse_time("order_time"))
@@ -101,3 +140,21 @@ m AS (
 SELECT merchant_id, cards, later_defrauded, later_defrauded / cards AS share,
        later_defrauded - cards * (SELECT sum(later_defrauded) / sum(cards) FROM m) AS excess
 FROM m"""
+
+# Every client that can be reached from each client over shared uses, step by step.
+CARD_SHARING_RINGS_SQL = "WITH RECURSIVE " + TYPED_PAYMENTS_SQL + """,
+shared AS (
+  SELECT p.id, p.card_id, p.client_id, c.client_id AS owner, coalesce(l.target = 'Yes', false) AS fraud
+  FROM typed_payments p JOIN (SELECT DISTINCT id, client_id FROM cards) c ON p.card_id = c.id
+  LEFT JOIN (SELECT DISTINCT * FROM fraud_labels) l ON l.id = p.id
+  WHERE p.client_id <> c.client_id
+),
+ties AS (SELECT client_id AS a, owner AS b FROM shared UNION SELECT owner, client_id FROM shared),
+reached AS (SELECT a AS client_id, a AS other FROM ties UNION SELECT r.client_id, t.b FROM reached r JOIN ties t ON t.a = r.other),
+ring AS (SELECT client_id, min(other) AS ring_id, count(*) AS ring_clients FROM reached GROUP BY client_id),
+totals AS (
+  SELECT r.ring_id, count(DISTINCT s.id) AS ring_uses, count(DISTINCT s.card_id) AS ring_cards,
+         count(DISTINCT s.id) FILTER (WHERE s.fraud) AS ring_frauds
+  FROM shared s JOIN ring r ON r.client_id = s.owner GROUP BY r.ring_id
+)
+SELECT client_id, ring_id, ring_clients, ring_uses, ring_cards, ring_frauds FROM ring JOIN totals USING (ring_id)"""
