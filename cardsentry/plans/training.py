@@ -12,6 +12,7 @@ so encoders, early monitoring and thresholds never see test rows.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from cardsentry.plans.features import FittedContext, deployed_rows, training_row
 from cardsentry.plans.inputs import Inputs
 from cardsentry.plans.messages import CARD_ATTRS, CLIENT_ATTRS, MERCHANT_ATTRS
 from cardsentry.session import cut_lineage, scoped_dir
-from cardsentry.sources.sinks import path_exists, write_table
+from cardsentry.sources.sinks import file_names, path_exists, write_small_file, write_table
 
 LOG = logging.getLogger(__name__)
 MODEL_INPUTS = DEPLOYED_NUMERIC + [f"{c}_rate" for c in DEPLOYED_CATEGORICAL]
@@ -205,11 +206,11 @@ def _test_output(model, data: DeployedData, threshold: float) -> DataFrame:
                          F.lit(threshold).alias("threshold"))
 
 
-def fit_tier1(spark: SparkSession, data_dir: str, data: DeployedData | None = None):
+def fit_tier1(spark: SparkSession, data_dir: str, data: DeployedData | None = None, name: str = "tier1"):
     data = data or DeployedData(Inputs(spark, data_dir))
     model = models.fit_gbt(data.fit_rows, MODEL_INPUTS, **TIER1_PARAMS)
     threshold = _threshold(models.score(model, data.valid, MODEL_INPUTS), "recall_at_precision", TIER1_PRECISION)
-    path = _bundle_path(spark, data_dir, "tier1")
+    path = _bundle_path(spark, data_dir, name)
     _save(spark, data, model, threshold, path, TIER1_PARAMS)
     return model, threshold, data, path
 
@@ -242,13 +243,13 @@ def _grid(data: DeployedData, rows: DataFrame, grid: list[dict], objective: str,
     return trials, fitted, best
 
 
-def fit_tier2(spark: SparkSession, data_dir: str, data: DeployedData | None = None):
+def fit_tier2(spark: SparkSession, data_dir: str, data: DeployedData | None = None, name: str = "tier2"):
     data = data or DeployedData(Inputs(spark, data_dir))
     _, fitted, best = _grid(data, data.fit_rows, TIER2_GRID, "f1", None)
     choice = best["trial"] if best else min(fitted)
     model = fitted[choice]
     threshold = _threshold(models.score(model, data.valid, MODEL_INPUTS), "precision_at_recall", TIER2_RECALL)
-    path = _bundle_path(spark, data_dir, "tier2")
+    path = _bundle_path(spark, data_dir, name)
     _save(spark, data, model, threshold, path, TIER2_GRID[choice])
     return model, threshold, data, path
 
@@ -274,6 +275,13 @@ def _period_result(data: PeriodData) -> tuple:
     return tuple(scored.agg(*[F.count_if(c) for c in (blocked, blocked & fraud, challenged, challenged & fraud)]).first())
 
 
+def _by_quarter(src: Inputs) -> tuple[DataFrame, list[tuple]]:
+    """Labelled payments with their ``quarter``, and the quarters in order with their payments and frauds."""
+    rows = cut_lineage(deployed_rows(src).where(F.col("payment_time").isNotNull()).withColumn("quarter", F.date_trunc("quarter", "payment_time").cast("date")))
+    counts = rows.groupBy("quarter").agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1))
+    return rows, sorted(map(tuple, counts.collect()))  # one row a quarter
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str, first: int = 4) -> DataFrame:
     """Test the cascade as it would have run: each quarter's payments scored by models trained only on earlier quarters.
 
@@ -281,9 +289,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first: int = 4) ->
     too, and a payment's velocity only looks back, so later payments and labels never change a quarter's row. When the earlier
     quarters hold one class only, nothing can be trained and the last five columns are NULL.
     """
-    src = Inputs(spark, data_dir)
-    rows = cut_lineage(deployed_rows(src).where(F.col("payment_time").isNotNull()).withColumn("quarter", F.date_trunc("quarter", "payment_time").cast("date")))
-    counts = sorted(map(tuple, rows.groupBy("quarter").agg(F.count(F.lit(1)), F.count_if(F.col("is_fraud") == 1)).collect()))  # one row a quarter
+    rows, counts = _by_quarter(Inputs(spark, data_dir))
     out = []
     for i, (quarter, payments, frauds) in enumerate(counts[first:], first):
         seen, seen_frauds = (sum(c[k] for c in counts[:i]) for k in (1, 2))
@@ -296,6 +302,39 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first: int = 4) ->
                                       "blocked_frauds long, challenged long, challenged_frauds long, caught_recall double")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain both tiers on newer payments, compare them on the latest quarter, and put the better ones into service.
+
+    'deployed' learns from all quarters before the last two, 'retrained' from all before the last; nothing is fitted on the
+    last one. Tier 1 is judged by its highest recall at the blocking precision, tier 2 by its best F1. A candidate whose rows
+    hold one class only can't be trained and has no quality. The scoring jobs use the winners from then on. Fewer than three
+    quarters give no rows.
+    """
+    rows, counts = _by_quarter(Inputs(spark, data_dir))
+    run, trials = uuid.uuid4().hex, []
+    for candidate, back in (("deployed", 2), ("retrained", 1)) if len(counts) > 2 else ():
+        quarter, payments, frauds = counts[-1]
+        seen, seen_frauds = (sum(c[k] for c in counts[:-back]) for k in (1, 2))
+        data = None
+        if 0 < seen_frauds < seen:
+            data = PeriodData(rows.where(F.col("quarter") < counts[-back][0]), rows.where(F.col("quarter") == quarter))
+        for tier, fit, objective, target in ((1, fit_tier1, "recall_at_precision", TIER1_PRECISION), (2, fit_tier2, "f1", None)):
+            quality = path = None
+            if data:
+                model, _, _, path = fit(spark, data_dir, data, f"candidates/{run}/{candidate}-tier{tier}")
+                quality = float(models.best_threshold(_curve(models.score(model, data.test, MODEL_INPUTS)), objective, target)[1] or 0)
+            trials.append((tier, candidate, seen, seen_frauds, payments, frauds, quality, path))
+    out = []
+    for tier in (1, 2):
+        own = [t for t in trials if t[0] == tier]
+        best = max(own, key=lambda t: -1 if t[6] is None else t[6], default=None)  # the first of equals, which is 'deployed'
+        if best and best[7]:
+            promote_bundle(spark, data_dir, f"tier{tier}", best[7])
+        out += [(*t[:7], int(t is best)) for t in own]
+    return spark.createDataFrame(out, "tier int, candidate string, train_payments long, train_frauds long, test_payments long, "
+                                      "test_frauds long, quality double, in_service int")
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str, objective: str = "f1",
                           target: float | None = None) -> DataFrame:
     """Every grid combination trained and compared on validation rows; the best is saved.
@@ -318,11 +357,29 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, objective: str = "
                                        "objective_value double, threshold double, chosen int")
 
 
+def _promotions(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The numbered files that each name the bundle put into service as tier ``name``, oldest first."""
+    log = scoped_dir(spark, "bundles", "in-service", name, source=data_dir)
+    return [f"{log}/{n}" for n in sorted(file_names(spark, log)) if n.isdigit()]
+
+
+def promote_bundle(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
+    """Make the saved bundle at ``path`` the one that scoring jobs load as tier ``name``; one small file switches them."""
+    number = len(_promotions(spark, data_dir, name))
+    write_small_file(spark, scoped_dir(spark, "bundles", "in-service", name, f"{number:09d}", source=data_dir), path)
+
+
 def tier_bundle(spark: SparkSession, data_dir: str, name: str, fit):
-    """Load a saved tier bundle for this data folder, training and saving it first if absent."""
-    path = _bundle_path(spark, data_dir, name)
-    if not path_exists(spark, f"{path}/meta"):
-        fit(spark, data_dir)
+    """Load the tier's bundle in service for this data folder.
+
+    That is the one promoted last, else the one that its training job saved, which is trained first if absent.
+    """
+    if promoted := _promotions(spark, data_dir, name):
+        path = spark.read.text(promoted[-1]).first()[0]
+    else:
+        path = _bundle_path(spark, data_dir, name)
+        if not path_exists(spark, f"{path}/meta"):
+            fit(spark, data_dir)
     return models.load_bundle(spark, path, DEPLOYED_FEATURES)
 
 

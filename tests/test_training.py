@@ -116,3 +116,44 @@ def test_walk_forward_looks_back_only(spark, sf001, tmp_path, monkeypatch):
     for r in whole.values():
         assert r.blocked_frauds <= r.blocked and r.challenged_frauds <= r.challenged and r.blocked + r.challenged <= r.payments
         assert r.caught_recall is None or r.caught_recall * r.frauds == pytest.approx(r.blocked_frauds + r.challenged_frauds)
+
+
+def test_better_models_go_into_service(spark, sf001, tmp_path, monkeypatch):
+    small = {"trees": 3, "depth": 3, "learning_rate": 0.3}
+    monkeypatch.setattr(training, "TIER1_PARAMS", small)
+    monkeypatch.setattr(training, "TIER2_GRID", [small])
+    for table in ("cardholders", "cards", "merchants", "payments", "fraud_labels"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    training.promote_bundle(spark, str(tmp_path), "tier1", "an older bundle")
+    rows = {(r.tier, r.candidate): r for r in training.retrain_and_promote(spark, str(tmp_path)).collect()}
+    labelled = training.Inputs(spark, sf001).labelled
+    for candidate, until in (("deployed", "2024-07-01"), ("retrained", "2024-10-01")):
+        seen = labelled.where(F.col("payment_time") < until)
+        for tier in (1, 2):
+            r = rows[tier, candidate]
+            assert (r.train_payments, r.train_frauds) == (seen.count(), seen.where("is_fraud = 1").count())
+            assert r.test_payments == labelled.where("payment_time >= '2024-10-01'").count() and 0 <= r.quality <= 1
+    for tier in (1, 2):
+        old, new = rows[tier, "deployed"], rows[tier, "retrained"]
+        assert (old.in_service, new.in_service) == ((0, 1) if new.quality > old.quality else (1, 0))
+        winner = "retrained" if new.in_service else "deployed"
+        assert f"/{winner}-tier{tier}" in spark.read.text(training._promotions(spark, str(tmp_path), f"tier{tier}")[-1]).first()[0]
+        _, meta, _ = training.tier_bundle(spark, str(tmp_path), f"tier{tier}", None)  # needs no training
+        assert meta.features == DEPLOYED_FEATURES
+
+
+def test_nothing_is_promoted_without_frauds_or_quarters(spark, sf001, tmp_path):
+    for table in ("cardholders", "cards", "merchants", "payments"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    labels = spark.read.parquet(f"{sf001}/fraud_labels.parquet").withColumn("target", F.lit("No"))
+    labels.write.parquet(f"{tmp_path}/fraud_labels.parquet")
+    rows = training.retrain_and_promote(spark, str(tmp_path)).collect()
+    assert {(r.tier, r.candidate, r.quality, r.in_service) for r in rows} == {
+        (tier, name, None, int(name == "deployed")) for tier in (1, 2) for name in ("deployed", "retrained")}
+    assert not training._promotions(spark, str(tmp_path), "tier1")
+    early = f"{tmp_path}/early"
+    os.mkdir(early)
+    for table in ("cardholders", "cards", "merchants", "fraud_labels"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{early}/{table}.parquet")
+    spark.read.parquet(f"{sf001}/payments.parquet").where("date < '2023-06-20'").write.parquet(f"{early}/payments.parquet")
+    assert training.retrain_and_promote(spark, early).count() == 0
