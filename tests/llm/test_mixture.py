@@ -38,7 +38,7 @@ def test_sources_come_near_their_targets(spark):
 
 def test_quotas_are_split_exactly():
     quotas = np.array([1000, 0, 37, 5])
-    parts = split_quotas(quotas, 7, np.random.default_rng(0))
+    parts = split_quotas(quotas, 7, 0)
     assert (sum(parts) == quotas).all() and len(parts) == 7
     assert max(p.sum() for p in parts) - min(p.sum() for p in parts) <= 3
 
@@ -56,3 +56,30 @@ def test_null_ids_repeats_and_an_empty_table(spark):
     docs = documents(spark, ["a b", "a b", None], ids=[None, None, 3])
     assert mixture_shares(docs).count() == 3
     assert mixture_shares(docs.limit(0)).count() == 0 and mix(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_take_no_more_than_planned(spark):
+    texts = [f"word{i} " * 10 if i % 2 else "" for i in range(600)]
+    docs = documents(spark, texts, ids=[None] * 300 + [5] * 300, source=["a", "b", "c"] * 200)
+    planned = sum(r.taken for r in mixture_shares(docs).collect())
+    texts = [r.text for r in mix(docs).collect()]
+    assert all(texts) and sum(len(t.split()) for t in texts) == planned
+    assert abs(planned - 1.5 * 3000) <= 30
+
+
+def test_columns_keep_their_names_and_values(spark):
+    docs = documents(spark, [f"some words {i}" for i in range(50)])
+    for name in ("shards", "block", "row", "copy", "number", "mix_shard", "in_source"):
+        docs = docs.selectExpr("*", f"'clash' AS {name}")
+    rows = mix(with_clashing_columns(docs)).collect()
+    assert rows and all(r["shards"] == r["block"] == r["row"] == r["size"] == r["key"] == "clash" for r in rows)
+    assert all(isinstance(r.mix_shard, int) for r in rows)
+
+
+def test_parts_of_the_tree_agree_with_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SUBTREE", 3)
+    quotas = np.array([40, 0, 7, 13])
+    rows = mixture.shard_positions(spark, quotas, 11, 5).collect()
+    assert Counter((r.number, r.position) for r in rows) == Counter((k, i) for k, n in enumerate(quotas) for i in range(n))
+    whole = split_quotas(quotas, 11, 5)
+    assert Counter((r.shard, r.number) for r in rows) == Counter({(s, k): n for s, q in enumerate(whole) for k, n in enumerate(q) if n})
