@@ -369,18 +369,22 @@ def promote_bundle(spark: SparkSession, data_dir: str, name: str, path: str) ->
     write_small_file(spark, scoped_dir(spark, "bundles", "in-service", name, f"{number:09d}", source=data_dir), path)
 
 
-def tier_bundle(spark: SparkSession, data_dir: str, name: str, fit):
-    """Load the tier's bundle in service for this data folder.
+def tier_path(spark: SparkSession, data_dir: str, name: str, fit) -> str:
+    """Where the tier's bundle in service for this data folder lies.
 
     That is the one promoted last, else the one that its training job saved, which is trained first if absent.
     """
     if promoted := _promotions(spark, data_dir, name):
-        path = spark.read.text(promoted[-1]).first()[0]
-    else:
-        path = _bundle_path(spark, data_dir, name)
-        if not path_exists(spark, f"{path}/meta"):
-            fit(spark, data_dir)
-    return models.load_bundle(spark, path, DEPLOYED_FEATURES)
+        return spark.read.text(promoted[-1]).first()[0]
+    path = _bundle_path(spark, data_dir, name)
+    if not path_exists(spark, f"{path}/meta"):
+        fit(spark, data_dir)
+    return path
+
+
+def tier_bundle(spark: SparkSession, data_dir: str, name: str, fit):
+    """The tier's bundle in service, loaded (see ``tier_path``)."""
+    return models.load_bundle(spark, tier_path(spark, data_dir, name, fit), DEPLOYED_FEATURES)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,17 +408,21 @@ def scorer_rows(events: DataFrame, src: Inputs, ts: str, error_ok) -> DataFrame:
     return looked.withColumn("is_valid", ok.cast("int"))
 
 
+def history_features(src: Inputs, reference_year: int) -> tuple[DataFrame, DataFrame]:
+    """The payment history with its validity, and the deployed features of its valid payments."""
+    pay = src.payments_with("payment_time", "client_id", "card_id", "merchant_id", "amount", "use_chip", "errors")
+    rows = scorer_rows(pay, src, "payment_time", F.col("errors").isNull())
+    valid = rows.filter(F.col("is_valid") == 1)
+    vel = velocity.client_velocity(valid.select("id", "client_id", "payment_time", "amount"))
+    return rows, features.deployed_features(valid.join(vel.drop("client_id"), "id", "left"), reference_year, keep=["id"], label=None)
+
+
 def batch_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the payment history with the saved two-tier cascade and write the scored table."""
     src = Inputs(spark, data_dir)
     tier1 = tier_bundle(spark, data_dir, "tier1", fit_tier1)
     tier2 = tier_bundle(spark, data_dir, "tier2", fit_tier2)
-    pay = src.payments_with("payment_time", "client_id", "card_id", "merchant_id", "amount", "use_chip", "errors")
-    rows = scorer_rows(pay, src, "payment_time", F.col("errors").isNull())
-    valid = rows.filter(F.col("is_valid") == 1)
-    vel = velocity.client_velocity(valid.select("id", "client_id", "payment_time", "amount"))
-    feats = features.deployed_features(valid.join(vel.drop("client_id"), "id", "left"), tier1[1].reference_year,
-                                       keep=["id"], label=None)
+    rows, feats = history_features(src, tier1[1].reference_year)
     scored = score_bundle(score_bundle(feats, tier1, "p1"), tier2, "p2").select("id", "p1", "p2")
     out = rows.select("id", "is_valid").join(scored, "id", "left")
     severe, fraud = cascade(F.col("p1"), F.col("p2"), tier1[1].threshold, tier2[1].threshold)
