@@ -41,6 +41,8 @@ UNSPACED = re.compile(rb"\xe0[\xb8-\xbf].|\xe1(?:[\x80\x81\x9e\x9f].|\x82[\x80-\
                       rb"\xef(?:[\xa4-\xab].|\xbd[\xa6-\xbf]|\xbe[\x80-\x9f])|\xf0[\xa0-\xbf]..", re.DOTALL)
 #: UTF-8 of the punctuation that goes with them.
 MARKS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0\xbb-\xbf]|\xef\xbd[\x80\x9b-\xa5]")
+#: Line breaks and what ends a sentence, also in UTF-8 of Chinese and Japanese.
+SENTENCE_ENDS = re.compile(rb"[\n\r.!?]|\xe3\x80\x82|\xef\xbc[\x81\x9f]")
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -250,13 +252,23 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(one_pass, item_blocks(benchmark)))
 
 
+def stands_alone(text: bytes, words: list[bytes]) -> bool:
+    """Whether a line or sentence of ``text`` has just these words."""
+    return any(words_of(part) == words for part in SENTENCE_ENDS.split(text))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage, with all their columns."""
+    """The rows of ``docs`` without a benchmark passage, with all their columns.
+
+    An item of one word, such as "Yes", only counts where it is a whole line or sentence; inside others it is plain language. Null and empty texts stay, and an empty benchmark drops nothing.
+    """
 
     def without(docs: DataFrame, shared) -> DataFrame:
         @F.pandas_udf("boolean")
         def clean(text: pd.Series) -> pd.Series:
-            hit = {t for t, _, _, _ in shared.value.search(text.tolist())} if shared.value.ids else ()
+            known, texts = shared.value, text.tolist()
+            single = {k: words for items in known.short.values() for k, words in items if len(words) == 1}
+            hit = {t for t, k, _, _ in known.search(texts) if k not in single or stands_alone(texts[t], single[k])} if known.ids else ()
             return pd.Series([i not in hit for i in range(len(text))], dtype=bool)
 
         return docs.where(clean(raw_text()))

@@ -25,8 +25,9 @@ from cardsentry.llm.shared import raw_text, read_documents, settle
 BLOCK = 1 << 16
 #: The tree over all fingerprints is fitted on a quarter of them, at most this many.
 TREE_SAMPLE = 65_536
-#: Fingerprints that a shard stores, about.
-SHARD = 8_192
+#: Fingerprints that a shard stores, about: few while there are under ``SHARDS`` shards, then up to 16 MB. A fingerprint is
+#: sent to more shards the more there are, so fewer and larger ones keep the shuffle small.
+SMALL_SHARD, SHARDS, SHARD = 8_192, 32, 2_000_000
 #: Below this many stored fingerprints, a shard compares directly.
 LEAF = 192
 
@@ -149,6 +150,10 @@ def shard_links(asked: np.ndarray, home: np.ndarray, distance: int) -> tuple[np.
     return asked[other], asked[label[other]]
 
 
+def shard_count(prints: int) -> float:
+    return max(min(prints / SMALL_SHARD, SHARDS), prints / SHARD)
+
+
 def print_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     """Links (a, b) between the distinct values of ``print`` that have the same components as all pairs within
     ``distance`` bits."""
@@ -156,7 +161,7 @@ def print_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     part = min(0.25, TREE_SAMPLE / max(n, 1))
     chosen = prints.where(F.pmod(F.xxhash64("print"), F.lit(1_000_003)) < int(part * 1_000_003)).select("print")
     sample = np.sort(np.array([r[0] for r in chosen.collect()], np.int64)).view(np.uint64)
-    tree = Tree(sample, n / SHARD)
+    tree = Tree(sample, shard_count(n))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,16 +200,19 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFr
 def drop_near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
     """One row of each near-duplicate group of ``docs``: the one with the smallest doc_id, null ids last.
 
-    Rows that share an id or have none are told apart by a number that is stored with each row.
+    Rows that share an id or have none are told apart by a number that is stored with each row. Null and empty texts are
+    copies of each other. All columns keep their values, whatever their names; an empty table stays empty.
     """
-    numbered = settle(docs.withColumn("near_copy_row", F.monotonically_increasing_id()), "numbered")
-    ids = numbered.select("near_copy_row", F.col("doc_id").alias("own_id"))
-    groups = near_duplicates(numbered.select(F.col("near_copy_row").alias("doc_id"), "text"), size, distance)
-    members = settle(ids.join(groups, ids["near_copy_row"] == groups["doc_id"]).select("near_copy_row", "own_id", "component_id"), "members")
-    first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", "near_copy_row")).alias("first"))
-    copies = members.select("near_copy_row").join(first.select("first.near_copy_row"), "near_copy_row", "left_anti")
-    return numbered.join(settle(copies, "near-duplicates"), "near_copy_row", "left_anti").select(docs.columns)
+    number = "near_copy_row"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    numbered = settle(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    ids = numbered.select(F.col(number).alias("row"), F.col("doc_id").alias("own_id"))
+    groups = near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text"), size, distance)
+    members = settle(ids.join(groups, ids["row"] == groups["doc_id"]).select("row", "own_id", "component_id"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", "row")).alias("first"))
+    copies = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return numbered.join(settle(copies.withColumnRenamed("row", number), "near-duplicates"), number, "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

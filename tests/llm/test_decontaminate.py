@@ -78,3 +78,9 @@ def test_items_without_an_id_are_found(spark):
     found = find_passages(documents(spark, [*items, "none of these words is there"]), benchmark).collect()
     assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 0), (1, 4), (2, 0)]
     assert [r.doc_id for r in drop_contaminated(documents(spark, [*items, "none of these words is there"]), benchmark).collect()] == [3]
+
+
+def test_a_single_word_drops_only_whole_lines_and_sentences(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "是")], "item_id long, text string")
+    texts = ["yes it is plain language", "He asked. Yes! Then he left.", "one\nYES\ntwo", "他是老师", "他来了。是。", None, ""]
+    assert sorted(r.doc_id for r in drop_contaminated(documents(spark, texts), benchmark).collect()) == [0, 3, 5, 6]

@@ -81,3 +81,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a b c d", 4), ("e f g h", None), ("i j k l", 7), ("m n o p", None)]
+
+
+def test_a_column_of_any_name_keeps_its_values(spark):
+    docs = documents(spark, ["a b c d", "a b c d", "other words here now"]).selectExpr("*", "'mine' AS near_copy_row", "'own' AS row")
+    rows = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.near_copy_row, r["row"]) for r in rows) == [(0, "mine", "own"), (2, "mine", "own")]
+
+
+def test_shards_stay_few_until_they_are_large():
+    assert [round(simhash.shard_count(n)) for n in (0, 81_920, 4_000_000, 60_000_000, 2_000_000_000)] == [0, 10, 32, 32, 1000]
