@@ -157,3 +157,22 @@ def test_nothing_is_promoted_without_frauds_or_quarters(spark, sf001, tmp_path):
         os.symlink(f"{sf001}/{table}.parquet", f"{early}/{table}.parquet")
     spark.read.parquet(f"{sf001}/payments.parquet").where("date < '2023-06-20'").write.parquet(f"{early}/payments.parquet")
     assert training.retrain_and_promote(spark, early).count() == 0
+
+
+def test_auc_after_each_tree_equals_the_trees_own_outputs(spark, tmp_path):
+    rows = spark.range(400).select(
+        "id", (F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 23).cast("double").alias("b"),
+        ((F.col("id") % 17 + F.col("id") % 23) > 22).cast("int").alias("is_fraud")).coalesce(1)
+    model = models.fit_gbt(rows, ["a", "b"], trees=6, depth=3)
+    model.save(f"{tmp_path}/model")
+    got = models.auc_after_each_tree(models.saved_trees(spark, f"{tmp_path}/model", model.treeWeights), rows, ["a", "b"])
+    found = {r.trees: r.valid_auc for r in got.collect()}
+    data, total = models.assemble(rows, ["a", "b"]), F.lit(0.0)
+    for k, (tree, weight) in enumerate(zip(model.trees, model.treeWeights), 1):
+        data = tree.copy().setPredictionCol(f"t{k}").transform(data)
+        total = total + F.col(f"t{k}") * weight
+        scores = [(r[0], r[1]) for r in data.select("is_fraud", total).collect()]
+        ones, zeros = ([s for y, s in scores if y == v] for v in (1, 0))
+        wins = sum((p > n) + (p == n) / 2 for p in ones for n in zeros)
+        assert abs(found[k] - wins / len(ones) / len(zeros)) < 1e-9
+    assert len(found) == 6
