@@ -10,6 +10,7 @@ it to every task is bounded no matter how large the scored table is.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 
 SEED = 42
+#: Hashes are counted in 2^RANGE_BITS ranges.
+RANGE_BITS = 14
 TREE_SCHEMA = T.StructType([
     T.StructField("tree", T.IntegerType()),
     T.StructField("feature", T.ArrayType(T.IntegerType())),
@@ -64,6 +67,20 @@ def _grow(points: np.ndarray, rng: np.random.Generator, limit: int):
     return feature, split, left, right, size
 
 
+def smallest_hashes(rows: DataFrame, seed: int, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hash of seed and id, or all rows if there are fewer.
+
+    Rows are first counted by ranges of the hash. Only those in the ranges that hold the smallest ones are then sorted, so
+    the last sort gets little more than ``size`` rows from however many partitions.
+    """
+    key = F.xxhash64(F.lit(seed), "id")
+    part = F.shiftright(key, 64 - RANGE_BITS)
+    counts = sorted(map(tuple, rows.groupBy(part.alias("part")).count().collect()))  # at most 2^RANGE_BITS numbers
+    reached = list(accumulate(n for _, n in counts))
+    last = next((p for (p, _), n in zip(counts, reached) if n >= size), None)
+    return (rows if last is None else rows.where(part <= last)).orderBy(key, "id").limit(size)
+
+
 def fit_isolation_forest(rows: DataFrame, features: list[str], trees: int = 100, sample_size: int = 256,
                          seed: int = SEED) -> DataFrame:
     """Fit the forest on ``rows``: one row per tree with its node arrays.
@@ -73,7 +90,7 @@ def fit_isolation_forest(rows: DataFrame, features: list[str], trees: int = 100,
     fewer). Each tree's sample is the ``sample_size`` pool rows with the smallest
     ``md5(seed:tree:id)``. Neither depends on how the rows are partitioned.
     """
-    pool = rows.select("id", *features).orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(4 * trees * sample_size)
+    pool = smallest_hashes(rows.select("id", *features), seed, 4 * trees * sample_size)
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
     exploded = pool.select("id", *features, tree_ids)
     keyed = exploded.withColumn("_k", F.md5(F.concat(F.lit(f"{seed}:"), F.col("tree").cast("string"),

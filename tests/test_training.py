@@ -176,3 +176,13 @@ def test_auc_after_each_tree_equals_the_trees_own_outputs(spark, tmp_path):
         wins = sum((p > n) + (p == n) / 2 for p in ones for n in zeros)
         assert abs(found[k] - wins / len(ones) / len(zeros)) < 1e-9
     assert len(found) == 6
+
+
+def test_pool_is_cut_before_its_last_sort(spark, monkeypatch):
+    rows = spark.range(20_000).repartition(8)
+    plain = [r.id for r in rows.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(500).collect()]
+    sorted_rows, order = [], type(rows).orderBy
+    monkeypatch.setattr(type(rows), "orderBy", lambda self, *by: (sorted_rows.append(self.count()), order(self, *by))[1])
+    assert [r.id for r in anomaly.smallest_hashes(rows, 1, 500).collect()] == plain
+    assert 500 <= sorted_rows[0] < 600
+    assert anomaly.smallest_hashes(rows, 1, 30_000).count() == 20_000
