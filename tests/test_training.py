@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,6 +179,24 @@ def test_auc_after_each_tree_equals_the_trees_own_outputs(spark, tmp_path):
     assert len(found) == 6
 
 
+def test_scoring_prepares_rows_once_for_both_tiers(spark, sf001, tmp_path, monkeypatch):
+    small = {"trees": 2, "depth": 2, "learning_rate": 0.3}
+    monkeypatch.setattr(training, "TIER1_PARAMS", small)
+    monkeypatch.setattr(training, "TIER2_GRID", [small, {**small, "depth": 3}])
+    for table in ("cardholders", "cards", "merchants", "payments", "fraud_labels"):
+        os.symlink(f"{sf001}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    made, prepare = [], training.DeployedData._prepare
+    monkeypatch.setattr(training.DeployedData, "_prepare", lambda self, table: (made.append(1), prepare(self, table))[1])
+    scored = training.batch_score_payments(spark, str(tmp_path))
+    assert len(made) == 1 and scored.count() == training.Inputs(spark, sf001).payments.count()
+
+
+def test_independent_jobs_run_together_and_keep_their_order():
+    meet = threading.Barrier(2, timeout=20)
+    assert training.side_by_side([lambda: (meet.wait(), "a")[1], lambda: (meet.wait(), "b")[1]]) == ["a", "b"]
+    assert training.side_by_side([]) == []
+
+
 def test_pool_is_cut_before_its_last_sort(spark, monkeypatch):
     rows = spark.range(20_000).repartition(8)
     plain = [r.id for r in rows.orderBy(F.xxhash64(F.lit(1), "id"), "id").limit(500).collect()]
