@@ -59,3 +59,13 @@ def test_dimension_loads_only_once(spark, sf001):
     first = loading.load_merchants(spark, sf001).count()
     again = loading.load_merchants(spark, sf001).count()
     assert first == again > 0
+
+
+def test_labels_join_without_a_second_shuffle_of_payments(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = loading.labelled_payments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # payments and labels, each by id
