@@ -205,3 +205,10 @@ def test_pool_is_cut_before_its_last_sort(spark, monkeypatch):
     assert [r.id for r in anomaly.smallest_hashes(rows, 1, 500).collect()] == plain
     assert 500 <= sorted_rows[0] < 600
     assert anomaly.smallest_hashes(rows, 1, 30_000).count() == 20_000
+
+
+def test_fitting_rows_carry_rates_of_all_rows_but_only_they_are_stored(spark, sf001):
+    data = training.DeployedData(training.Inputs(spark, sf001))
+    assert "train" not in vars(data)
+    assert 0 < data.fit_rows.count() < data.train.count()
+    assert data.fit_rows.exceptAll(data.train).isEmpty()
