@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions import is_json_object
 from cardsentry.operators import velocity
 from cardsentry.plans import messages, streams
 from cardsentry.plans.inputs import Inputs
 from cardsentry.schemas import TOPIC_FILE
 from cardsentry.streaming.scoring import validated
+from cardsentry.streaming.sinks import filled
 from cardsentry.streaming.velocity_state import DAY_US, HOUR_US, History
 from tests.conftest import assert_same, duck, spark_pdf
 
@@ -198,3 +200,27 @@ def test_reconciliation_never_shows_extra_stream_rows(spark, sf001):
 def test_ledger_matches_reference_sql_on_odd_rows(spark, odd):
     got = spark_pdf(streams.payment_ledger_stream(spark, odd).drop("processed_at"))
     assert_same(got, duck(odd, streams.PAYMENT_LEDGER_SQL))
+
+
+def test_batches_are_computed_once_and_empty_ones_skipped(spark):
+    computed, written = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    write = filled(lambda batch, batch_id: written.append((batch_id, batch.count(), sorted(r.id for r in batch.collect()))))
+    rows = spark.range(0, 40, numPartitions=4).mapInPandas(count, "id long")
+    write(rows, 7)
+    write(rows.where("id < 0"), 8)
+    assert written == [(7, 40, list(range(40)))]
+    assert computed.value == 80  # each of the two batches once
+
+
+@pytest.mark.parametrize("text, expected", [
+    ('{"a": 1}', True), (' \n{"a": {"b": "}"}} \t', True), ("{}", True), ("[{}]", False), ('"{}"', False), ("null", False), ("", False),
+    ("{", False), ('{"a": }', False), ('{"a": 1} x', False), ("x {}", False), (None, False)])
+def test_json_objects_are_told_from_other_texts(spark, text, expected):
+    row = spark.createDataFrame([(text,)], "t string").select(is_json_object("t")).first()
+    assert row[0] is expected
