@@ -2,7 +2,9 @@ import os
 import subprocess
 import sys
 
-from cardsentry.session import scoped_dir
+from pyspark.sql import functions as F
+
+from cardsentry.session import cut_lineage, scoped_dir
 
 JOB = """
 import sys
@@ -26,3 +28,14 @@ def test_remote_folders_do_not_depend_on_where_the_driver_runs(spark, tmp_path,
     first = scoped_dir(spark, "tables", source="hdfs://store/data/")
     monkeypatch.chdir(tmp_path)
     assert scoped_dir(spark, "tables", source="hdfs://store/data") == first
+
+
+def test_stored_rows_come_in_as_many_partitions_as_they_fill(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        stored = cut_lineage(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count())
+        assert stored.rdd.getNumPartitions() < 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, stored.collect())) == [(k, 10) for k in range(100)]
