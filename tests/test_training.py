@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import anomaly, evaluation as ev, models
 from cardsentry.operators.features import DEPLOYED_FEATURES
-from cardsentry.plans import training
+from cardsentry.plans import inputs, training
 
 
 def _auc_and_ap(df, score="score"):
@@ -212,3 +212,12 @@ def test_fitting_rows_carry_rates_of_all_rows_but_only_they_are_stored(spark, sf
     assert "train" not in vars(data)
     assert 0 < data.fit_rows.count() < data.train.count()
     assert data.fit_rows.exceptAll(data.train).isEmpty()
+
+
+def test_training_rows_are_parsed_once(spark, sf001, monkeypatch):
+    parsed, parse = [], inputs.loaders.type_payments
+    monkeypatch.setattr(inputs.loaders, "type_payments", lambda *a: (parsed.append(1), parse(*a))[1])
+    for prepare in (training.ContextData, training.DeployedData, training._by_quarter):
+        parsed.clear()
+        prepare(inputs.Inputs(spark, sf001))
+        assert len(parsed) == 1
