@@ -109,13 +109,14 @@ def velocity_stream_vs_batch_report(spark: SparkSession, data_dir: str) -> DataF
 def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the deployed models' inputs on live payments with the payment history and show which have drifted."""
     src = Inputs(spark, data_dir)
-    year = encoders.reference_year(src.labelled)
+    year = encoders.reference_year(src.labelled_with("payment_time"))
     history = src.payments_with("payment_time", "client_id", "card_id", "merchant_id", "amount", "use_chip", "errors").where(F.col("payment_time").isNotNull())
     history = scorer_rows(history, src, "payment_time", F.col("errors").isNull()).where("is_valid = 1")
     live = live_payments(src).withColumnRenamed("event_time", "payment_time").withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
     categories = {f"{c}_value": F.col(c) for c in features.DEPLOYED_CATEGORICAL}
 
     def inputs(rows: DataFrame) -> DataFrame:
+        rows = cut_lineage(rows)
         speed = velocity.client_velocity(rows.select("id", "client_id", "payment_time", "amount"))
         joined = rows.join(speed.drop("client_id"), "id").withColumns(categories)
         table = features.deployed_features(joined, year, keep=list(categories), label=None)

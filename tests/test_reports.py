@@ -89,3 +89,10 @@ def test_input_drift_covers_all_model_inputs(spark, sf001):
     rows = {r.feature: r for r in reports.input_drift_report(spark, sf001).collect()}
     assert len(rows) == 18 and all(0 <= r.drift <= 1 for r in rows.values())
     assert rows["mcc"].history_mean is None and rows["amount"].history_mean > 0
+
+
+def test_drift_looks_payments_up_once(spark, sf001, monkeypatch):
+    plans, speed = [], reports.velocity.client_velocity
+    monkeypatch.setattr(reports.velocity, "client_velocity", lambda rows: (plans.append(rows._jdf.queryExecution().toString()), speed(rows))[1])
+    reports.input_drift_report(spark, sf001)
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
