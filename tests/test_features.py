@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from cardsentry.operators import velocity
-from cardsentry.plans import features
+from cardsentry.plans import features, inputs
 from tests.conftest import assert_same, duck, spark_pdf
 
 CASES = [
@@ -67,3 +67,11 @@ def test_velocity_and_compact_sets_cover_training_rows(spark, sf001):
         out = job(spark, sf001)
         assert out.count() == n
         assert out.filter("amount is null").count() == 0
+
+
+def test_compact_features_shuffle_only_the_columns_they_need(spark, sf001, monkeypatch):
+    read, parse = [], inputs.loaders.type_payments
+    monkeypatch.setattr(inputs.loaders, "type_payments", lambda *a: (read.append(parse(*a)), read[-1])[1])
+    features.compact_features(spark, sf001)
+    assert len(read) == 3 and not any("merchant_city" in r.columns for r in read)
+    assert {"id", "card_id", "payment_time", "amount"} in [set(r.columns) for r in read]
